@@ -15,7 +15,7 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
           "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 HEADER_STAMP = (r"^(" + "|".join(MONTHS) + r") (\d{1,2}), (\d{4}) "
-                r"(\d{1,2}):(\d{2}):(\d{2}) (AM|PM)(?: |$)")
+                r"(\d{1,2}):(\d{2}):(\d{2}) (AM|PM)(?: |\z)")
 
 
 def _part(line: Column, group: int) -> Column:
@@ -26,7 +26,7 @@ def stamp_hour(line) -> Column:
     """Hour of day 0-23 of a header line, NULL for any other line."""
     line = F.col(line) if isinstance(line, str) else line
     matched = line.rlike(HEADER_STAMP)
-    h12 = F.try_cast(_part(line, 4), "int")
+    h12 = _part(line, 4).try_cast("int")
     pm = _part(line, 7) == F.lit("PM")
     hour = F.pmod(h12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     return F.when(matched & h12.between(1, 12), hour.cast("int"))

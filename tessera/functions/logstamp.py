@@ -35,6 +35,7 @@ def stamp_hour(line) -> Column:
 def stamp_date(line) -> Column:
     """Calendar date of a header line (NULL for other lines or impossible dates)."""
     line = F.col(line) if isinstance(line, str) else line
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), _part(line, 1))
+    numbers = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    month = F.element_at(numbers, _part(line, 1))
     text = F.concat_ws("-", _part(line, 3), month.cast("string"), _part(line, 2))
-    return F.when(stamp_hour(line).isNotNull(), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(stamp_hour(line).isNotNull(), F.try_to_date(text, "yyyy-M-d"))

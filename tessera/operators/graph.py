@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tessera import fs
 from tessera.persist import cut_lineage
@@ -166,26 +166,19 @@ def weighted_out_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     return cut_lineage(w.repartition(n, "src"), "pagerank-edges")
 
 
-def pagerank_round(wedges: DataFrame, ranks: DataFrame, nodes: DataFrame,
-                   damping: float = 0.85) -> DataFrame:
-    """``node, rank``: r'(v) = (1 - d) + d * sum over edges u -> v of r(u) * w(u, v).
+def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
+    """``node, rank, delta``: r'(v) = (1 - d) + d * sum over edges u -> v of r(u) * w(u, v).
 
-    Ranks are not normalised; a node without out-edges passes nothing on.
+    ``ranks`` holds every node.  Ranks are not normalised; a node without out-edges
+    passes nothing on.  ``delta`` is the change from the previous rank.
     """
     contrib = (wedges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                .select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c")))
     sums = contrib.groupBy("node").agg(F.sum("c").alias("s"))
-    new = nodes.join(sums, "node", "left")
-    return new.select("node", (F.lit(1.0 - damping)
-                               + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0)))
-                      .cast("double").alias("rank"))
-
-
-def _max_change(old: DataFrame, new: DataFrame) -> float:
-    diff = new.join(old.withColumnRenamed("rank", "old"), "node", "full").select(
-        F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))).alias("d"))
-    value = diff.agg(F.max("d")).first()[0]
-    return float(value or 0.0)
+    new = ranks.select("node", F.col("rank").alias("old")).join(sums, "node", "left")
+    rank = (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0)))
+    return new.select("node", rank.cast("double").alias("rank"),
+                      F.abs(rank - F.col("old")).alias("delta"))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: int = 10,
@@ -197,14 +190,14 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
     ``nodes`` defaults to every source and target.  With ``tolerance`` the rounds stop
     early once no rank changes by more than it.  Each finished round is saved under
     ``state_dir`` (with ``payload`` columns joined on ``node`` when given) and a
-    restarted run resumes from the last saved round.
+    restarted run resumes from the last saved round.  A round is a single job: the
+    largest change is observed while the round is written.
     """
     spark = edges.sparkSession
     state_dir = state_dir or work_path(spark, "pagerank")
     if nodes is None:
         nodes = (edges.select(F.col(src).alias("node"))
                  .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
-    nodes = cut_lineage(nodes.select("node"), "pagerank-nodes")
     wedges = weighted_out_edges(edges, src, dst)
 
     def persist(ranks: DataFrame, k: int) -> DataFrame:
@@ -218,10 +211,12 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
     else:
         ranks = spark.read.parquet(round_path(state_dir, k)).select("node", "rank")
     while k < iterations:
-        new = persist(pagerank_round(wedges, ranks, nodes, damping), k + 1)
+        observed = Observation(f"pagerank-{k + 1}")
+        new = pagerank_round(wedges, ranks, damping).observe(
+            observed, F.max("delta").alias("max_delta"))
+        ranks = persist(new.drop("delta") if payload is not None else new, k + 1)
         k += 1
-        if tolerance is not None and _max_change(ranks, new) <= tolerance:
-            ranks = new
+        change = observed.get.get("max_delta")
+        if tolerance is not None and (change is None or change <= tolerance):
             break
-        ranks = new
     return ranks

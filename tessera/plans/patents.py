@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.operators import graph, relational as rel
+from tessera.operators import bloom, graph, relational as rel
 from tessera.operators.ordering import global_row_number, top_k
 from tessera.session import work_path
 from tessera.sources.tables import read_table
@@ -279,3 +279,64 @@ def citation_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10,
     ranks = graph.pagerank(citations(spark, data_dir), "citing", "cited",
                            iterations=iterations, damping=0.85, state_dir=state_dir)
     return ranks.select(F.col("node").alias("patent"), "rank")
+
+
+# --- membership filters -----------------------------------------------------------------------
+
+BLOOM_BITS = 150_000
+BLOOM_HASHES = 2
+
+
+def _category_keys(spark: SparkSession, data_dir: str, category: int = 1) -> DataFrame:
+    return patents(spark, data_dir).filter(F.col("cat") == category).select("patent")
+
+
+def build_bloom_filter(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """A 150,000-bit, two-hash filter of category-1 patent numbers, saved and read back.
+
+    Returns the saved bit table (``word, bits``); ``bloom.merge_blooms`` ORs filters
+    built over different inputs.
+    """
+    path = path or work_path(spark, "category-bloom")
+    bloom.save_bloom(bloom.build_bloom(_category_keys(spark, data_dir), "patent",
+                                       BLOOM_BITS, BLOOM_HASHES), path, BLOOM_BITS, BLOOM_HASHES)
+    return spark.read.parquet(f"{path}/bits")
+
+
+BLOOM_SEMI_JOIN_CITATIONS_SQL = """
+SELECT citing, cited FROM citations WHERE cited IN (SELECT patent FROM patents WHERE cat = 1)
+"""
+
+
+def bloom_semi_join_citations(spark: SparkSession, data_dir: str,
+                              filter_path: str | None = None) -> DataFrame:
+    """Citations of category-1 patents: a saved filter prunes rows on each task, then
+    an exact semi-join removes the false matches."""
+    keys = _category_keys(spark, data_dir)
+    path = filter_path or work_path(spark, "category-bloom")
+    bloom.save_bloom(bloom.build_bloom(keys, "patent", BLOOM_BITS, BLOOM_HASHES), path,
+                     BLOOM_BITS, BLOOM_HASHES)
+    f = bloom.load_bloom(spark, path)
+    pruned = bloom.bloom_prefilter(citations(spark, data_dir), "cited", f)
+    return pruned.join(keys.select(F.col("patent").alias("cited")), "cited", "left_semi") \
+        .select("citing", "cited")
+
+
+def bloom_filter_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many non-member cited numbers pass a filter of category-1 patents."""
+    keys = _category_keys(spark, data_dir).distinct()
+    path = work_path(spark, "category-bloom")
+    bloom.save_bloom(bloom.build_bloom(keys, "patent", BLOOM_BITS, BLOOM_HASHES), path,
+                     BLOOM_BITS, BLOOM_HASHES)
+    f = bloom.load_bloom(spark, path)
+    members = keys.count()
+    probes = (citations(spark, data_dir).select(F.col("cited").alias("patent")).distinct()
+              .join(keys, "patent", "left_anti"))
+    stats = probes.agg(F.count(F.lit(1)).alias("probes"),
+                       F.sum(F.when(bloom.might_contain(f, probes, "patent"), 1).otherwise(0))
+                       .alias("passed"))
+    return stats.select(F.lit(members).cast("bigint").alias("members"),
+                        F.col("probes").cast("bigint"),
+                        F.coalesce("passed", F.lit(0)).cast("bigint").alias("passed"),
+                        F.when(F.col("probes") > 0, F.col("passed") / F.col("probes"))
+                        .otherwise(F.lit(0.0)).cast("double").alias("rate"))

@@ -24,7 +24,7 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_READINGS_CTE = """
 r AS (SELECT DISTINCT sensor_id, seq, value FROM readings
-      WHERE value IS NOT NULL AND NOT isnan(value))
+      WHERE value IS NOT NULL AND (isfinite(value) OR isinf(value)))
 """
 
 MOVING_AVERAGE_READINGS_SQL = "WITH" + CLEAN_READINGS_CTE + """,

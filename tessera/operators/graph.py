@@ -65,23 +65,51 @@ def reverse_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
-                      min_count: int = 3) -> DataFrame:
+                      min_count: int = 3, hot_degree: int = 256) -> DataFrame:
     """``p, q, n``: pairs of targets p < q with at least ``min_count`` common sources.
 
     Edges are made distinct, and targets with fewer than ``min_count`` distinct
-    sources cannot reach the threshold, so they are dropped before pairing.  Pairs
-    come from a self-join on the source, which adaptive execution splits when one
-    source has a very long list, and are counted with map-side combining.
+    sources are dropped first.  Pairing every target of one source with every other
+    is quadratic in that source's out-degree, so sources are split by degree:
+
+    * pairs are enumerated (self-join on the source) only from sources with at most
+      ``hot_degree`` targets;
+    * the hot sources' share of each such pair is looked up by joining the pair with
+      the hot edges of p and then of q, without enumerating the hot lists;
+    * pairs with no ordinary co-citer need ``min_count`` hot co-citers, so they are
+      enumerated only when there are that many hot sources, and only among targets
+      cited by at least ``min_count`` of them.
     """
     distinct = edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).distinct()
     popular = (distinct.groupBy("t").agg(F.count(F.lit(1)).alias("c"))
                .filter(F.col("c") >= min_count).select("t"))
     kept = distinct.join(popular, "t", "left_semi")
-    a = kept.select("s", F.col("t").alias("p"))
-    b = kept.select("s", F.col("t").alias("q"))
-    pairs = a.join(b, "s").filter(F.col("p") < F.col("q"))
-    return (pairs.groupBy("p", "q").agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= min_count))
+    degrees = kept.groupBy("s").agg(F.count(F.lit(1)).alias("d"))
+    hot_sources = degrees.filter(F.col("d") > hot_degree).select("s")
+    small = kept.join(hot_sources, "s", "left_anti")
+    hot = kept.join(hot_sources, "s", "left_semi")
+
+    def pairs_of(e: DataFrame) -> DataFrame:
+        a = e.select("s", F.col("t").alias("p"))
+        b = e.select("s", F.col("t").alias("q"))
+        return (a.join(b, "s").filter(F.col("p") < F.col("q"))
+                .groupBy("p", "q").agg(F.count(F.lit(1)).alias("c")))
+
+    ordinary = pairs_of(small)
+    hp = hot.select(F.col("s").alias("h"), F.col("t").alias("p"))
+    hq = hot.select(F.col("s").alias("h"), F.col("t").alias("q"))
+    hot_share = (ordinary.select("p", "q").join(hp, "p").join(hq, ["h", "q"])
+                 .groupBy("p", "q").agg(F.count(F.lit(1)).alias("ch")))
+    result = (ordinary.join(hot_share, ["p", "q"], "left")
+              .select("p", "q", (F.col("c") + F.coalesce("ch", F.lit(0))).alias("n")))
+    if hot_sources.count() >= min_count:
+        widely = (hot.groupBy("t").agg(F.count(F.lit(1)).alias("c"))
+                  .filter(F.col("c") >= min_count).select("t"))
+        hot_only = (pairs_of(hot.join(widely, "t", "left_semi"))
+                    .join(ordinary.select("p", "q"), ["p", "q"], "left_anti")
+                    .select("p", "q", F.col("c").alias("n")))
+        result = result.unionByName(hot_only)
+    return result.filter(F.col("n") >= min_count).select("p", "q", F.col("n").cast("bigint"))
 
 
 # --- connected components -----------------------------------------------------------------

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import text as ops
-from tessera.session import work_path
 from tessera.sources.tables import read_table
-from tessera.sources.text import write_lines
-from tessera.stopwords import stopword_list, stopwords_frame
+from tessera.sources.text import read_whole_files, write_lines
+from tessera.stopwords import stopwords_frame
 
 # The stop words the word-term jobs drop.
 STOP_WORDS_SQL = "('the', 'a', 'of', 'and', 'to', 'in', 'is', 'it')"
@@ -187,9 +186,20 @@ WORD_COOCCURRENCE_WINDOW5_SQL = cooccurrence_sql(5)
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
-    """Unordered pairs of adjacent letter-only words within each file."""
-    files = _read_files_whole(spark, data_dir)
-    return ops.cooccurrence(files, "content", window)
+    """Unordered pairs of adjacent letter-only words within each file (one row per
+    whole file in text_files)."""
+    return ops.cooccurrence(_corpus(spark, data_dir), "content", window)
+
+
+def word_cooccurrence_job(spark: SparkSession, input_folder: str, output_path: str,
+                          window: int = 2) -> DataFrame:
+    """Read a folder of text files, one whole record per file, and write
+    ``word_a,word_b<TAB>n`` lines; the window is capped at 20."""
+    files = read_whole_files(spark, input_folder, recursive=True)
+    pairs = ops.cooccurrence(files, "text", window)
+    write_lines(pairs.select(F.concat_ws(",", "word_a", "word_b").alias("pair"), "n"),
+                output_path, ["pair", "n"])
+    return pairs
 
 
 def word_cooccurrence_window5(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,11 +207,6 @@ def word_cooccurrence_window5(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_cooccurrence(spark, data_dir, 5)
 
 
-def _read_files_whole(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Each text_files row already holds one whole file.
-    return _corpus(spark, data_dir)
-
-
 # --- document statistics ------------------------------------------------------------
 
 TFIDF_TOP_TERMS_SQL = r"""
@@ -240,11 +245,3 @@ WHERE shared / (za.size + zb.size - shared) >= 0.9
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of files whose word 5-shingle sets have a Jaccard index of 0.9 or more."""
     return ops.near_duplicates(_corpus(spark, data_dir), "file_name", "content", 0.9, 5)
-
-
-def stopword_count() -> int:
-    return len(stopword_list())
-
-
-def output_folder(spark: SparkSession, label: str) -> str:
-    return work_path(spark, label)

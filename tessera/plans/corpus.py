@@ -17,6 +17,15 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_files")
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, content`` from a text_files Parquet table, or from a folder of
+    text files read one whole record per file."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("file_name", "content")
+    files = read_whole_files(spark, path, recursive=True)
+    return files.select(F.col("file").alias("file_name"), F.col("text").alias("content"))
+
+
 # --- word counts --------------------------------------------------------------------
 
 WORD_COUNT_SQL = r"""
@@ -32,8 +41,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Count the tokens of a text_files table and write ``word<TAB>n`` lines."""
-    counts = ops.word_count(spark.read.parquet(input_path), "content")
+    """Count the tokens of a corpus (table or folder) and write ``word<TAB>n`` lines."""
+    counts = ops.word_count(read_corpus(spark, input_path), "content")
     write_lines(counts, output_path, ["word", "n"])
     return counts
 
@@ -50,7 +59,7 @@ def word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_ranking_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Rank a text_files table's words and write ``n<TAB>word`` lines in position order."""
-    ranked = ops.word_frequency_ranking(spark.read.parquet(input_path), "content")
+    ranked = ops.word_frequency_ranking(read_corpus(spark, input_path), "content")
     ordered = ranked.repartitionByRange("position").sortWithinPartitions("position")
     write_lines(ordered, output_path, ["n", "word"])
     return ranked
@@ -77,7 +86,7 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_lines_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write one line per distinct corpus line to a text folder."""
-    out = ops.distinct_lines(spark.read.parquet(input_path), "content")
+    out = ops.distinct_lines(read_corpus(spark, input_path), "content")
     out.write.mode("overwrite").text(output_path)
     return out
 
@@ -112,7 +121,7 @@ def positional_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positional_inverted_index_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write ``word<TAB>file@offset;file@offset...`` lines."""
-    index = ops.positional_index(ops.lines_of(spark.read.parquet(input_path), "file_name", "content"))
+    index = ops.positional_index(ops.lines_of(read_corpus(spark, input_path), "file_name", "content"))
     packed = index.select("word", F.array_join(F.transform(
         "postings", lambda p: F.concat_ws("@", p["file"], p["offset"].cast("string"))), ";")
         .alias("postings"))
@@ -139,7 +148,7 @@ def term_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_frequency_index_job(spark: SparkSession, input_path: str, output_path: str,
                              stopwords_path: str | None = None) -> DataFrame:
     """Write ``term<TAB>file:tf;...<TAB>total`` lines, reading stop words from a file."""
-    index = ops.term_frequency_index(spark.read.parquet(input_path), "file_name", "content",
+    index = ops.term_frequency_index(read_corpus(spark, input_path), "file_name", "content",
                                      stopwords_frame(spark, stopwords_path))
     packed = index.select("term", F.array_join(F.transform(
         "postings", lambda p: F.concat_ws(":", p["file"], p["tf"].cast("string"))), ";")
@@ -195,8 +204,7 @@ def word_cooccurrence_job(spark: SparkSession, input_folder: str, output_path: s
                           window: int = 2) -> DataFrame:
     """Read a folder of text files, one whole record per file, and write
     ``word_a,word_b<TAB>n`` lines; the window is capped at 20."""
-    files = read_whole_files(spark, input_folder, recursive=True)
-    pairs = ops.cooccurrence(files, "text", window)
+    pairs = ops.cooccurrence(read_corpus(spark, input_folder), "content", window)
     write_lines(pairs.select(F.concat_ws(",", "word_a", "word_b").alias("pair"), "n"),
                 output_path, ["pair", "n"])
     return pairs

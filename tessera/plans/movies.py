@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import relational as rel
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_movie_records, write_lines
 
 
 def _members_and_ratings(spark: SparkSession, data_dir: str):
@@ -29,6 +30,16 @@ def low_activity_users(spark: SparkSession, data_dir: str, threshold: int = 25)
     return rel.low_activity(users, ratings.select("user_id"), "user_id", threshold)
 
 
+def low_activity_users_job(spark: SparkSession, records_path: str, output_path: str,
+                           threshold: int = 25) -> DataFrame:
+    """Read ``::``-separated member and rating records (told apart by field count)
+    and write ``user_id<TAB>n`` lines for users with fewer than ``threshold`` ratings."""
+    users, ratings = read_movie_records(spark, records_path)
+    out = rel.low_activity(users.select("user_id"), ratings.select("user_id"), "user_id", threshold)
+    write_lines(out, output_path, ["user_id", "n"])
+    return out
+
+
 USER_ACTIVITY_HISTOGRAM_SQL = """
 WITH c AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),
 ids AS (SELECT user_id FROM users UNION SELECT user_id FROM ratings)

@@ -8,6 +8,7 @@ from tessera.functions.wiki import (BODY_ESCAPED, BODY_PLAIN, LINK_CANDIDATE, MA
                                     REJECTED_FIRST, TITLE_ESCAPED, TITLE_PLAIN)
 from tessera.operators import graph, links
 from tessera.operators.ordering import global_row_number
+from tessera.persist import cut_lineage
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import write_lines
@@ -81,7 +82,8 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wiki_ranks(spark: SparkSession, data_dir: str, iterations: int, tolerance=None,
                 state_dir: str | None = None, report_path: str | None = None) -> DataFrame:
-    g = links.build_link_graph(dump(spark, data_dir))
+    # The graph feeds the edges, the nodes and every saved round: parse the dump once.
+    g = cut_lineage(links.build_link_graph(dump(spark, data_dir)), "wiki-graph")
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
     if report_path is not None:
         write_graph(g, f"{state_dir}/graph-round-0")
@@ -107,6 +109,8 @@ SELECT node AS page, rank::DOUBLE AS rank,
 def wiki_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                   report_path: str | None = None) -> DataFrame:
     """Ten PageRank rounds over the link graph, reported by descending rank."""
+    state_dir = state_dir or work_path(spark, "wiki-pagerank")
+    report_path = report_path or f"{state_dir}/report"
     ranks = _wiki_ranks(spark, data_dir, 10, state_dir=state_dir, report_path=report_path)
     ranked = global_row_number(ranks, [F.col("rank").desc(), F.col("page").asc()],
                                name="position")

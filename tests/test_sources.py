@@ -73,3 +73,15 @@ def test_sorted_export_scans_back_in_key_order(spark):
     assert [r["key"] for r in back] == sorted(k for k, _ in rows)
     assert [r["seq"] for r in back] == list(range(1, 8))
     assert all(r["value"] == f"v{r['key'] % 4}" for r in back)
+
+
+def test_movie_records_told_apart_by_kind(spark):
+    from tessera.sources.text import read_movie_records
+    folder = tempfile.mkdtemp(prefix="movies-")
+    # Made-up member and rating records.
+    _write(folder, "users.dat", b"1::F::1::10::48067\n2::M::56::16::70072\n")
+    _write(folder, "ratings.dat", b"1::1193::5::978300760\n3::661::3::978302109\n")
+    users, ratings = read_movie_records(spark, folder)
+    assert sorted(r["user_id"] for r in users.collect()) == [1, 2]
+    assert sorted((r["user_id"], r["movie_id"], r["rating"]) for r in ratings.collect()) == \
+        [(1, 1193, 5), (3, 661, 3)]

@@ -13,7 +13,7 @@ import argparse
 
 from tessera.plans import corpus, matrices, patents, people, series, spatial, wiki
 from tessera.session import build_session
-from tessera.sources.text import read_delimited, write_text
+from tessera.sources.text import read_delimited
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,7 +7,7 @@ combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 
 def combine(entries: DataFrame, keys=("i", "j"), v: str = "v") -> DataFrame:

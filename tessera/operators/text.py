@@ -7,9 +7,7 @@ with hash aggregation, so common words are combined map-side before any shuffle.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tessera.functions.text import lines, lines_with_offsets, tokens
 from tessera.operators.ordering import global_row_number
@@ -177,11 +175,12 @@ def near_duplicates(df: DataFrame, doc: str = "file_name", text: str = "content"
     sizes = sets.groupBy("file").agg(F.count(F.lit(1)).alias("size"))
     freq = sets.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("dfreq"))
     ranked = sets.join(freq, ["h1", "h2"]).join(sizes, "file")
-    w = Window.partitionBy("file").orderBy("dfreq", "h1", "h2")
+    # Rank each file's shingles rarest first; the distributed numbering spreads a
+    # very large file over several tasks instead of one window partition.
+    ranked = global_row_number(ranked, ["dfreq", "h1", "h2"], ["file"], name="r")
     # floor() rather than ceil() keeps the prefix long enough despite rounding.
     prefix_len = F.col("size") - F.floor(F.lit(threshold) * F.col("size")) + 1
-    prefixes = (ranked.withColumn("r", F.row_number().over(w))
-                .filter(F.col("r") <= prefix_len)
+    prefixes = (ranked.filter(F.col("r") <= prefix_len)
                 .select("file", "size", "h1", "h2"))
     a = prefixes.select(F.col("file").alias("file_a"), F.col("size").alias("size_a"), "h1", "h2")
     b = prefixes.select(F.col("file").alias("file_b"), F.col("size").alias("size_b"), "h1", "h2")

@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tessera.sources import hadoop
 from tessera.sources.text import (format_lines, read_delimited, read_key_value,

@@ -2,7 +2,6 @@ import math
 import random
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tessera.operators import bloom, linalg, spatial
 

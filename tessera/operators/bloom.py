@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from tessera import fs
 
-MAX_PROBE_BITS = 1 << 27  # 16 MiB of words embedded in a probe expression
+MAX_PROBE_BITS = 1 << 24  # 2 MiB of words embedded in a probe expression
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,8 @@ def load_bloom(spark: SparkSession, path: str) -> BloomFilter:
 def might_contain(bloom: BloomFilter, df: DataFrame, cols) -> Column:
     """True when the key may be in the filter; never false for a member."""
     keys = _normalised(df, cols)
-    words = F.array(*[F.lit(w).cast("bigint") for w in bloom.words]) if len(bloom.words) < 4096 \
-        else F.lit(list(bloom.words)).cast(T.ArrayType(T.LongType()))
+    # One SQL array literal: a single call instead of one per word.
+    words = F.expr("array(" + ", ".join(f"{w}L" for w in bloom.words) + ")")
     test = F.lit(True)
     for pos in bit_positions(keys, bloom.num_bits, bloom.num_hashes):
         word = F.element_at(words, (F.floor(pos / 64) + 1).cast("int"))

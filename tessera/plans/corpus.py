@@ -129,6 +129,19 @@ def positional_inverted_index_job(spark: SparkSession, input_path: str, output_p
     return index
 
 
+POSITIONAL_POSTINGS_SQL = "WITH" + LINES_WITH_OFFSETS_CTE + r""",
+tok AS (SELECT file_name, off, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM lines)
+SELECT word, file_name AS file, off AS "offset" FROM tok
+"""
+
+
+def positional_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positional index in flat form: one (word, file, line offset) row per token
+    occurrence, so that no word, however common, becomes one huge row."""
+    corpus = _corpus(spark, data_dir)
+    return ops.positional_postings(ops.lines_of(corpus, "file_name", "content"))
+
+
 TERM_FREQUENCY_INDEX_SQL = r"""
 WITH t AS (SELECT file_name, unnest(regexp_extract_all(lower(content), '[a-z0-9_]+')) AS term
            FROM text_files),

@@ -67,3 +67,16 @@ def test_term_index_merge_replaces_resent_files(spark):
     got = {r["term"]: ([tuple(p) for p in r["postings"]], r["total"])
            for r in merges.read_term_index(spark, table).collect()}
     assert got == {"dog": ([("f2", 1)], 1), "bird": ([("f1", 1)], 1)}
+
+
+def test_hourly_traffic_stream_equals_batch_over_batches(spark):
+    from tessera.operators.timeseries import hourly_counts
+    # Made-up log lines, some out of time order.
+    lines = [("Jun 1, 2012 12:01:16 AM a b",), ("INFO: x",), ("Jun 1, 2012 4:31:36 PM c",),
+             ("Jun 2, 2012 11:00:00 PM d",), ("\tat x.y",), ("Jun 1, 2012 4:01:00 PM e",),
+             ("2012-06-01 16:00:00 f",), ("Jun 3, 2012 12:30:00 PM g",)]
+    folder = _split_table(spark, lines, "line string", "web_log", 3)
+    out = jobs.hourly_web_traffic_stream(spark, folder, max_files_per_trigger=1)
+    batch = hourly_counts(spark.createDataFrame(lines, "line string"))
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch.collect())
+    assert out.count() == 24

@@ -137,12 +137,11 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """Every hi has exactly one lo, and no lo is itself a hi."""
-    multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
-    if multi.limit(1).count() > 0:
-        return False
+    """Every hi has exactly one lo, and no lo is itself a hi (one Spark job)."""
+    multi = (e.groupBy("hi").agg(F.count(F.lit(1)).alias("c"))
+             .filter(F.col("c") > 1).select("hi"))
     chained = e.select(F.col("lo").alias("hi")).join(e.select("hi"), "hi", "left_semi")
-    return chained.limit(1).count() == 0
+    return multi.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tessera.plans import corpus, learning, patents, series, wiki
-from tests.oracle import duckdb_rows
+from tests.duckdb_compare import duckdb_rows
 
 
 def test_approx_distinct_cited_within_five_percent(spark, sf001):

@@ -96,7 +96,7 @@ def main(argv=None) -> None:
     elif c == "parse-delimited":
         df = read_delimited(spark, i, args.schema, args.sep, args.header, args.comment,
                             args.quarantine)
-        df.write.mode("overwrite").parquet(o)
+        df.write.mode("errorifexists").parquet(o)
     elif c == "export-relation":
         people.export_relation_job(spark, i, o, args.relation, args.mode)
 

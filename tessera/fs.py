@@ -37,9 +37,9 @@ def list_files(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or metadata file (overwriting it)."""
+    """Write a small metadata file; an existing file is an error, never replaced."""
     fs, jpath = _fs_and_path(spark, path)
-    stream = fs.create(jpath, True)
+    stream = fs.create(jpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

@@ -10,6 +10,7 @@ from growing with the number of rounds.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -17,28 +18,38 @@ from tessera import fs
 from tessera.persist import cut_lineage
 from tessera.session import work_path
 
-_ROUND = re.compile(r"^round=(\d+)$")
+_ROUND = re.compile(r"^round=(\d+)\.[0-9a-f]+$")
 
 
 # --- state folders ---------------------------------------------------------------------
+#
+# Each write of a round goes to a new folder ``round=NNNNN.<attempt>``; a round is
+# finished when one of its attempts committed (``_SUCCESS``).  An interrupted attempt
+# is left in place and never read, so no earlier output is ever deleted.
 
-def round_path(state_dir: str, k: int) -> str:
-    return f"{state_dir.rstrip('/')}/round={k:05d}"
+def _committed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    done = {}
+    for name in fs.list_children(spark, state_dir):
+        m = _ROUND.match(name)
+        path = f"{state_dir.rstrip('/')}/{name}"
+        if m and fs.succeeded(spark, path):
+            done.setdefault(int(m.group(1)), path)
+    return done
 
 
 def last_round(spark: SparkSession, state_dir: str) -> int | None:
-    """The highest round number whose write committed, or None."""
-    done = []
-    for name in fs.list_children(spark, state_dir):
-        m = _ROUND.match(name)
-        if m and fs.succeeded(spark, f"{state_dir.rstrip('/')}/{name}"):
-            done.append(int(m.group(1)))
+    """The highest round number with a committed write, or None."""
+    done = _committed_rounds(spark, state_dir)
     return max(done) if done else None
 
 
+def read_round(spark: SparkSession, state_dir: str, k: int) -> DataFrame:
+    return spark.read.parquet(_committed_rounds(spark, state_dir)[k])
+
+
 def save_round(df: DataFrame, state_dir: str, k: int) -> DataFrame:
-    path = round_path(state_dir, k)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{state_dir.rstrip('/')}/round={k:05d}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -162,7 +173,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         e = save_round(_normalise(edges, src, dst), state_dir, 0)
         start = 0
     else:
-        e = spark.read.parquet(round_path(state_dir, start))
+        e = read_round(spark, state_dir, start)
     k = start
     while not _is_star_forest(e):
         if k >= max_rounds:
@@ -236,7 +247,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
         k = 0
         ranks = persist(nodes.select("node", F.lit(1.0).alias("rank")), 0)
     else:
-        ranks = spark.read.parquet(round_path(state_dir, k)).select("node", "rank")
+        ranks = read_round(spark, state_dir, k).select("node", "rank")
     while k < iterations:
         observed = Observation(f"pagerank-{k + 1}")
         new = pagerank_round(wedges, ranks, damping).observe(

@@ -87,7 +87,7 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_lines_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write one line per distinct corpus line to a text folder."""
     out = ops.distinct_lines(read_corpus(spark, input_path), "content")
-    out.write.mode("overwrite").text(output_path)
+    out.write.mode("errorifexists").text(output_path)
     return out
 
 

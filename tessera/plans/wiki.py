@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.wiki import (BODY_ESCAPED, BODY_PLAIN, LINK_CANDIDATE, MAX_LINK_LENGTH,
                                     REJECTED_FIRST, TITLE_ESCAPED, TITLE_PLAIN)
+from tessera import fs
 from tessera.operators import graph, links
 from tessera.operators.ordering import global_row_number
 from tessera.persist import cut_lineage
@@ -85,8 +86,9 @@ def _wiki_ranks(spark: SparkSession, data_dir: str, iterations: int, tolerance=N
     # The graph feeds the edges, the nodes and every saved round: parse the dump once.
     g = cut_lineage(links.build_link_graph(dump(spark, data_dir)), "wiki-graph")
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
-    if report_path is not None:
-        write_graph(g, f"{state_dir}/graph-round-0")
+    round0 = f"{state_dir}/graph-round-0"
+    if report_path is not None and not fs.succeeded(spark, round0):
+        write_graph(g, round0)
     ranks = graph.pagerank(links.graph_edges(g), "src", "dst", iterations=iterations,
                            damping=0.85, nodes=links.graph_nodes(g), state_dir=state_dir,
                            tolerance=tolerance,
@@ -114,7 +116,7 @@ def wiki_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = No
     ranks = _wiki_ranks(spark, data_dir, 10, state_dir=state_dir, report_path=report_path)
     ranked = global_row_number(ranks, [F.col("rank").desc(), F.col("page").asc()],
                                name="position")
-    if report_path is not None:
+    if report_path is not None and not fs.succeeded(spark, report_path):
         ordered = ranked.repartitionByRange("position").sortWithinPartitions("position")
         write_lines(ordered, report_path, ["rank", "page"])
     return ranked.select("page", "rank", "position")

@@ -1,51 +1,56 @@
 """Versioned result tables for jobs that merge batches into stored results.
 
-A table is a folder of versions ``v=NNNNNNNNNN``, one per merged batch, each a
-complete Parquet snapshot committed by Spark (``_SUCCESS``).  The current table is
-the highest committed version.  A batch whose version already committed is skipped,
-so replaying a batch (after a restart, or by mistake) changes nothing, and a batch
-interrupted mid-write is simply written again.
+A table is a folder of versions, one per merged batch, each a complete Parquet
+snapshot written to a new folder ``v=NNNNNNNNNN.<attempt>`` and committed by Spark
+(``_SUCCESS``).  The current table is the highest committed version.  A batch whose
+version already committed is skipped, so replaying a batch (after a restart, or by
+mistake) changes nothing; a batch interrupted mid-write is written again to a fresh
+attempt folder, and the broken attempt is never read or deleted.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera import fs
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)\.[0-9a-f]+$")
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v={version:010d}"
+def _committed(spark: SparkSession, table: str) -> dict[int, str]:
+    done = {}
+    for name in fs.list_children(spark, table):
+        m = _VERSION.match(name)
+        path = f"{table.rstrip('/')}/{name}"
+        if m and fs.succeeded(spark, path):
+            done.setdefault(int(m.group(1)), path)
+    return done
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in fs.list_children(spark, table):
-        m = _VERSION.match(name)
-        if m and fs.succeeded(spark, f"{table.rstrip('/')}/{name}"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    return sorted(_committed(spark, table))
 
 
 def is_merged(spark: SparkSession, table: str, version: int) -> bool:
-    return version in committed_versions(spark, table)
+    return version in _committed(spark, table)
 
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The latest committed snapshot, or an empty frame of ``schema``."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    done = _committed(spark, table)
+    if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, versions[-1]))
+    return spark.read.schema(schema).parquet(done[max(done)])
 
 
 def commit(df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(table, version))
+    """Write ``version`` as a new attempt folder; earlier attempts are left alone."""
+    path = f"{table.rstrip('/')}/v={version:010d}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
 
 
 def merge_batch(spark: SparkSession, table: str, version: int, schema: T.StructType,

@@ -143,3 +143,16 @@ def test_build_link_graph_rules(spark):
     dump = spark.createDataFrame([(line,), (escaped,), ("<title>No body</title>",)], "line string")
     got = {r["page"]: r["links"] for r in links.build_link_graph(dump).collect()}
     assert got == {"My_Page": ["A_b", "C", "C", "D"], "Old__Mill": ["My_Page"]}
+
+
+def test_wiki_pagerank_job_resumes_in_the_same_state_folder(spark, sf0001):
+    from tessera.plans import wiki
+    state = tempfile.mkdtemp(prefix="wiki-state-")
+    report = state + "/report"
+    first = {r["page"]: r["rank"] for r in wiki.wiki_pagerank(spark, sf0001, state_dir=state,
+                                                               report_path=report).collect()}
+    again = {r["page"]: r["rank"] for r in wiki.wiki_pagerank(spark, sf0001, state_dir=state,
+                                                               report_path=report).collect()}
+    assert first == again
+    lines = spark.read.text(report).collect()
+    assert len(lines) == len(first)

@@ -57,12 +57,40 @@ def natural_join(left: DataFrame, right: DataFrame, on, suffix: str = "_right")
     return joined.select(*left_rest, key, *[renamed[c] for c in right_rest])
 
 
-def two_hop(edges: DataFrame, src: str = "src", dst: str = "dst",
-            out=("src", "dst")) -> DataFrame:
-    """Paths a -> b -> c of two edges as (a, c); one row per pair of edges."""
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
+    """Inner equi-join that spreads keys holding more than ``hot_rows`` left rows.
+
+    The hot keys (at most rows / hot_rows of them) are found with a map-side
+    combined count.  Left rows of a hot key are dealt over ``buckets`` salt values by
+    a hash of the row, and the right rows of that key are copied once per salt, so a
+    key holding a third of the left side is joined by ``buckets`` tasks instead of
+    one.  Other keys join with salt 0 and are not copied.
+    """
+    hot = (left.groupBy(F.col(left_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+           .filter(F.col("__n") > hot_rows).select("__hot", F.lit(True).alias("__is_hot")))
+    lt = left.join(hot, left[left_key] == hot["__hot"], "left").drop("__hot")
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.monotonically_increasing_id())
+    lt = lt.withColumn("__salt", F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(buckets)))
+                       .otherwise(F.lit(0))).drop("__is_hot")
+    rt = right.join(hot, right[right_key] == hot["__hot"], "left").drop("__hot")
+    rt = rt.withColumn("__salt", F.explode(
+        F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+        .otherwise(F.array(F.lit(0))))).drop("__is_hot").withColumnRenamed("__salt", "__salt_r")
+    joined = lt.join(rt, (lt[left_key] == rt[right_key]) & (lt["__salt"] == rt["__salt_r"]))
+    return joined.drop("__salt", "__salt_r")
+
+
+def two_hop(edges: DataFrame, src: str = "src", dst: str = "dst", out=("src", "dst"),
+            hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
+    """Paths a -> b -> c of two edges as (a, c); one row per pair of edges.
+
+    The middle node b of a heavily referenced target is salted (``salted_join``), so
+    its edges are paired by many tasks.
+    """
     first = edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b"))
     second = edges.select(F.col(src).alias("__b2"), F.col(dst).alias("__c"))
-    paths = first.join(second, first["__b"] == second["__b2"], "inner")
+    paths = salted_join(first, second, "__b", "__b2", hot_rows, buckets)
     return paths.select(F.col("__a").alias(out[0]), F.col("__c").alias(out[1]))
 
 

@@ -83,3 +83,19 @@ def test_dedup_and_count_by(spark):
     b = spark.createDataFrame([("y",), ("z",)], "line string")
     assert sorted(x["line"] for x in rel.dedup(a, b).collect()) == ["x", "y", "z"]
     assert sorted(tuple(x) for x in rel.count_by(a, 0).collect()) == [("x", 2), ("y", 1)]
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    import random
+    rng = random.Random(1)
+    left = [(0 if rng.random() < 0.4 else rng.randrange(50), i) for i in range(2000)]
+    right = [(k, j) for k in range(0, 50, 3) for j in range(rng.randrange(1, 4))] + [(0, 7), (0, 8)]
+    lf = spark.createDataFrame(left, "k bigint, a bigint")
+    rf = spark.createDataFrame(right, "k2 bigint, b bigint")
+    salted = rel.salted_join(lf, rf, "k", "k2", hot_rows=100, buckets=8)
+    plain = lf.join(rf, lf["k"] == rf["k2"])
+    assert sorted(tuple(r) for r in salted.select("k", "a", "b").collect()) == \
+        sorted(tuple(r) for r in plain.select("k", "a", "b").collect())
+    edges = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (9, 5), (9, 6), (5, 1)], "src bigint, dst bigint")
+    paths = sorted(tuple(r) for r in rel.two_hop(edges, hot_rows=2, buckets=4).collect())
+    assert paths == [(1, 5), (1, 6), (2, 5), (2, 6), (3, 5), (3, 6), (5, 9), (9, 1)]

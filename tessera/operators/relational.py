@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def resolve_column(df: DataFrame, col) -> str:
@@ -57,28 +57,45 @@ def natural_join(left: DataFrame, right: DataFrame, on, suffix: str = "_right")
     return joined.select(*left_rest, key, *[renamed[c] for c in right_rest])
 
 
-def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
-    """Inner equi-join that spreads keys holding more than ``hot_rows`` left rows.
+def salted_join(left: DataFrame, right: DataFrame, left_keys, right_keys, how: str = "inner",
+                condition: Column | None = None, hot_rows: int = 1_000_000,
+                buckets: int = 64) -> DataFrame:
+    """Equi-join (``inner`` or ``left``) that spreads keys holding more than
+    ``hot_rows`` left rows over ``buckets`` tasks.
 
-    The hot keys (at most rows / hot_rows of them) are found with a map-side
-    combined count.  Left rows of a hot key are dealt over ``buckets`` salt values by
-    a hash of the row, and the right rows of that key are copied once per salt, so a
-    key holding a third of the left side is joined by ``buckets`` tasks instead of
-    one.  Other keys join with salt 0 and are not copied.
+    The hot keys (at most rows / hot_rows of them) are found with a map-side combined
+    count.  Left rows of a hot key are dealt over the salt values by a hash of the
+    row, and the right rows of that key are copied once per salt, so every left row
+    still meets every right row of its key.  Other keys join with salt 0 and are
+    not copied.  ``condition`` is an extra join condition over both sides' columns.
     """
-    hot = (left.groupBy(F.col(left_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
-           .filter(F.col("__n") > hot_rows).select("__hot", F.lit(True).alias("__is_hot")))
-    lt = left.join(hot, left[left_key] == hot["__hot"], "left").drop("__hot")
+    lk = [left_keys] if isinstance(left_keys, str) else list(left_keys)
+    rk = [right_keys] if isinstance(right_keys, str) else list(right_keys)
+    hot_names = [f"__hot{i}" for i in range(len(lk))]
+    hot = (left.groupBy(*[F.col(k).alias(h) for k, h in zip(lk, hot_names)])
+           .agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > hot_rows)
+           .select(*hot_names, F.lit(True).alias("__is_hot")))
+
+    def mark(df: DataFrame, keys) -> DataFrame:
+        cond = None
+        for k, h in zip(keys, hot_names):
+            c = df[k] == hot[h]
+            cond = c if cond is None else cond & c
+        return df.join(hot, cond, "left").drop(*hot_names)
+
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.monotonically_increasing_id())
-    lt = lt.withColumn("__salt", F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(buckets)))
-                       .otherwise(F.lit(0))).drop("__is_hot")
-    rt = right.join(hot, right[right_key] == hot["__hot"], "left").drop("__hot")
-    rt = rt.withColumn("__salt", F.explode(
+    lt = mark(left, lk).withColumn(
+        "__salt", F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(buckets)))
+        .otherwise(F.lit(0))).drop("__is_hot")
+    rt = mark(right, rk).withColumn("__salt_r", F.explode(
         F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-        .otherwise(F.array(F.lit(0))))).drop("__is_hot").withColumnRenamed("__salt", "__salt_r")
-    joined = lt.join(rt, (lt[left_key] == rt[right_key]) & (lt["__salt"] == rt["__salt_r"]))
-    return joined.drop("__salt", "__salt_r")
+        .otherwise(F.array(F.lit(0))))).drop("__is_hot")
+    cond = lt["__salt"] == rt["__salt_r"]
+    for a, b in zip(lk, rk):
+        cond = cond & (lt[a] == rt[b])
+    if condition is not None:
+        cond = cond & condition
+    return lt.join(rt, cond, how).drop("__salt", "__salt_r")
 
 
 def two_hop(edges: DataFrame, src: str = "src", dst: str = "dst", out=("src", "dst"),
@@ -90,7 +107,7 @@ def two_hop(edges: DataFrame, src: str = "src", dst: str = "dst", out=("src", "d
     """
     first = edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b"))
     second = edges.select(F.col(src).alias("__b2"), F.col(dst).alias("__c"))
-    paths = salted_join(first, second, "__b", "__b2", hot_rows, buckets)
+    paths = salted_join(first, second, "__b", "__b2", hot_rows=hot_rows, buckets=buckets)
     return paths.select(F.col("__a").alias(out[0]), F.col("__c").alias(out[1]))
 
 

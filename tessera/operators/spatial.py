@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.operators.bloom import BloomFilter, bloom_prefilter, build_bloom
+from tessera.operators.relational import salted_join
 
 
 def finite_points(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -59,32 +60,36 @@ def _within(radius: float) -> Column:
 
 
 def distance_join(left: DataFrame, right: DataFrame, radius: float = 1.0,
-                  id_col: str = "point_id") -> DataFrame:
+                  id_col: str = "point_id", hot_rows: int = 1_000_000,
+                  buckets: int = 64) -> DataFrame:
     """Every (left, right) pair closer than ``radius`` (strictly), each pair once.
 
     Output: ``left_id, left_x, left_y, right_id, right_x, right_y``.
     """
     lp = _left_side(finite_points(left), radius, id_col)
-    rp = _right_side(right, radius, id_col)
-    joined = lp.join(rp, ["__cx", "__cy"]).filter(_within(radius))
+    rp = _right_side(right, radius, id_col).withColumnRenamed("__cx", "__rcx") \
+        .withColumnRenamed("__cy", "__rcy")
+    joined = salted_join(lp, rp, ["__cx", "__cy"], ["__rcx", "__rcy"], "inner",
+                         _within(radius), hot_rows=hot_rows, buckets=buckets)
     return joined.select("left_id", "left_x", "left_y", "right_id", "right_x", "right_y")
 
 
 def neighbour_counts(left: DataFrame, right: DataFrame, radius: float = 1.0,
-                     id_col: str = "point_id") -> DataFrame:
+                     id_col: str = "point_id", hot_rows: int = 1_000_000,
+                     buckets: int = 64) -> DataFrame:
     """``point_id, n``: right points within ``radius`` of every usable left point.
 
-    The left outer join keeps points with no neighbour; the count groups by the cell
-    and id, which reuses the join's partitioning instead of shuffling again.
+    The left outer join keeps points with no neighbour.
     """
     valid = left.filter(F.col("x").isNotNull() & F.col("y").isNotNull()
                         & ~F.isnan("x") & ~F.isnan("y"))
     lp = _left_side(valid, radius, id_col)
-    rp = _right_side(right, radius, id_col)
-    cond = (lp["__cx"] == rp["__cx"]) & (lp["__cy"] == rp["__cy"]) & _within(radius)
-    joined = lp.join(rp, cond, "left")
-    return joined.groupBy(lp["__cx"], lp["__cy"], "left_id").agg(
-        F.count("right_id").alias("n")).select(F.col("left_id").alias(id_col), "n")
+    rp = _right_side(right, radius, id_col).withColumnRenamed("__cx", "__rcx") \
+        .withColumnRenamed("__cy", "__rcy")
+    joined = salted_join(lp, rp, ["__cx", "__cy"], ["__rcx", "__rcy"], "left",
+                         _within(radius), hot_rows=hot_rows, buckets=buckets)
+    return joined.groupBy("left_id").agg(F.count("right_id").alias("n")) \
+        .select(F.col("left_id").alias(id_col), "n")
 
 
 def cell_keys(points: DataFrame, radius: float) -> DataFrame:

@@ -47,6 +47,8 @@ def test_distance_join_and_bloom_variant_match_brute_force(spark):
         expect = _brute(left, right, r)
         got = {(x["left_id"], x["right_id"]) for x in spatial.distance_join(ldf, rdf, r).collect()}
         assert got == expect
+        salted = spatial.distance_join(ldf, rdf, r, hot_rows=2, buckets=5)
+        assert {(x["left_id"], x["right_id"]) for x in salted.collect()} == expect
         path = tempfile.mkdtemp(prefix="cells-") + "/bloom"
         bloom.save_bloom(spatial.build_cell_bloom(rdf, r, 4096, 2), path, 4096, 2)
         pruned = spatial.distance_join_bloom(ldf, rdf, bloom.load_bloom(spark, path), r)
@@ -58,6 +60,10 @@ def test_neighbour_counts_include_zero(spark):
     left, right = _random_points(rng, 200, 0), _random_points(rng, 80, 10_000)
     got = {r["point_id"]: r["n"] for r in spatial.neighbour_counts(
         spark.createDataFrame(left, POINTS), spark.createDataFrame(right, POINTS)).collect()}
+    salted = {r["point_id"]: r["n"] for r in spatial.neighbour_counts(
+        spark.createDataFrame(left, POINTS), spark.createDataFrame(right, POINTS),
+        hot_rows=2, buckets=5).collect()}
+    assert salted == got
     pairs = _brute(left, right, 1.0)
     usable = [p for p in left if p[1] is not None and p[2] is not None
               and not math.isnan(p[1]) and not math.isnan(p[2])]

@@ -1,8 +1,8 @@
 """Learning jobs: rating factorisation and patent category prediction.
 
-Both hold out a deterministic slice of the data (by a hash of the row's key) and
-return predictions for it, so their accuracy can be measured against simple
-baselines.
+Both fit on a deterministic four fifths of the data (chosen by a hash of the row's
+key) and return predictions for every row, flagging the held-out fifth so that
+accuracy can be measured on rows the model did not see.
 """
 
 from __future__ import annotations
@@ -30,14 +30,15 @@ def rating_matrix_factorization(spark: SparkSession, data_dir: str, rank: int =
 
     The model is mean + user bias + movie bias (regularised averages, computed with
     aggregations) plus an ALS factorisation of what the biases leave unexplained.
-    Returns ``user_id, movie_id, rating, prediction`` for the held-out fifth of the
-    (user, movie) pairs; an unseen user or movie contributes no bias or factor.
+    The model is fitted on four fifths of the (user, movie) pairs.  Returns every
+    rating with ``prediction`` and ``held_out`` (true for the fifth not used in
+    fitting); an unseen user or movie contributes no bias or factor.
     """
     checkpoint_root(spark)
     ratings = read_table(spark, data_dir, "ratings").select(
         "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
     test_mask = _held_out("user_id", "movie_id")
-    train, test = ratings.filter(~test_mask), ratings.filter(test_mask)
+    train = ratings.filter(~test_mask)
     mean = train.agg(F.avg("rating")).first()[0] or 0.0
     user_bias = train.groupBy("user_id").agg(
         (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + bias_reg)).alias("bu"))
@@ -52,13 +53,13 @@ def rating_matrix_factorization(spark: SparkSession, data_dir: str, rank: int =
               itemCol="movie_id", ratingCol="residual", coldStartStrategy="nan",
               checkpointInterval=5, seed=7)
     model = als.fit(residual)
-    scored = (model.transform(test).join(user_bias, "user_id", "left")
-              .join(movie_bias, "movie_id", "left"))
+    scored = (model.transform(ratings.withColumn("held_out", test_mask))
+              .join(user_bias, "user_id", "left").join(movie_bias, "movie_id", "left"))
     factor = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
     estimate = F.lit(mean) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0)) + factor
     return scored.select("user_id", "movie_id", F.col("rating").cast("int").alias("rating"),
                          F.least(F.greatest(estimate, F.lit(1.0)), F.lit(5.0))
-                         .cast("double").alias("prediction"))
+                         .cast("double").alias("prediction"), "held_out")
 
 
 def _neighbour_features(patents: DataFrame, citations: DataFrame, labels: DataFrame) -> DataFrame:
@@ -82,8 +83,9 @@ def _neighbour_features(patents: DataFrame, citations: DataFrame, labels: DataFr
 def patent_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict held-out patents' category from citation neighbours and attributes.
 
-    Neighbour features use only training labels.  Returns ``patent, cat,
-    prediction`` for the held-out fifth of the patents.
+    The model is fitted on four fifths of the patents, and neighbour features use
+    only those patents' labels.  Returns every patent with ``prediction`` and
+    ``held_out`` (true for the fifth not used in fitting).
     """
     patents = read_table(spark, data_dir, "patents")
     citations = read_table(spark, data_dir, "citations")
@@ -101,7 +103,8 @@ def patent_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    data = table.withColumn("label", F.col("cat").cast("double"))
-    model = Pipeline(stages=stages).fit(data.filter(~test_mask))
-    scored = model.transform(data.filter(test_mask))
-    return scored.select("patent", "cat", F.col("prediction").cast("int").alias("prediction"))
+    data = table.withColumn("label", F.col("cat").cast("double")).withColumn("held_out", test_mask)
+    model = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
+    scored = model.transform(data)
+    return scored.select("patent", "cat", F.col("prediction").cast("int").alias("prediction"),
+                         "held_out")

@@ -79,7 +79,9 @@ def test_converged_pagerank_is_a_fixed_point(spark, sf001):
 
 
 def test_rating_factorization_close_to_mean_baseline(spark, sf001):
-    pred = learning.rating_matrix_factorization(spark, sf001)
+    everything = learning.rating_matrix_factorization(spark, sf001)
+    assert everything.count() == spark.read.parquet(sf001 + "/ratings.parquet").count()
+    pred = everything.filter("held_out")
     rmse = pred.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
     mean = pred.agg(F.avg("rating")).first()[0]
     baseline = pred.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
@@ -88,7 +90,9 @@ def test_rating_factorization_close_to_mean_baseline(spark, sf001):
 
 
 def test_category_classifier_predicts_valid_categories(spark, sf001):
-    pred = learning.patent_category_classifier(spark, sf001)
+    everything = learning.patent_category_classifier(spark, sf001)
+    assert everything.count() == spark.read.parquet(sf001 + "/patents.parquet").count()
+    pred = everything.filter("held_out")
     assert pred.count() > 0
     assert pred.filter(~F.col("prediction").between(1, 6)).count() == 0
     accuracy = pred.agg(F.avg((F.col("cat") == F.col("prediction")).cast("double"))).first()[0]

@@ -84,3 +84,19 @@ def test_movie_records_told_apart_by_kind(spark):
     assert sorted(r["user_id"] for r in users.collect()) == [1, 2]
     assert sorted((r["user_id"], r["movie_id"], r["rating"]) for r in ratings.collect()) == \
         [(1, 1193, 5), (3, 661, 3)]
+
+
+def test_read_lines_carries_base_names(spark):
+    from tessera.sources.text import read_lines
+    folder = tempfile.mkdtemp(prefix="lines-")
+    _write(folder, "a.txt", b"x\ny\n")
+    _write(folder, "b.txt", b"z")
+    got = sorted((r["file"], r["line"]) for r in read_lines(spark, folder).collect())
+    assert got == [("a.txt", "x"), ("a.txt", "y"), ("b.txt", "z")]
+
+
+def test_sequence_file_rejects_values_beyond_32_bits(spark):
+    import pytest
+    df = spark.createDataFrame([("a", 1 << 40)], "word string, n bigint")
+    with pytest.raises(ValueError):
+        hadoop.write_sequence_file(df, tempfile.mkdtemp(prefix="seq-") + "/out", "word", "n")

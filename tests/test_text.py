@@ -132,3 +132,11 @@ def test_lines_drop_only_empty_tail(spark):
     d = docs(spark, [("f", "a\n\n"), ("g", "\n"), ("h", "x")])
     got = {r["file_name"]: r["l"] for r in d.select("file_name", lines("content").alias("l")).collect()}
     assert got == {"f": ["a", ""], "g": [""], "h": ["x"]}
+
+
+def test_cooccurrence_window_is_capped_at_twenty(spark):
+    text = " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    d = docs(spark, [("f", text.replace("w", "").replace("0", ""))])
+    capped = ops.cooccurrence(d, "content", 25).agg(F.sum("n")).first()[0]
+    twenty = ops.cooccurrence(d, "content", 20).agg(F.sum("n")).first()[0]
+    assert capped == twenty == sum(40 - k for k in range(1, 20))

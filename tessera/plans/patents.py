@@ -118,6 +118,21 @@ def patents_by_country(spark: SparkSession, data_dir: str, field=4) -> DataFrame
     return rel.count_by(patents(spark, data_dir), field, "n")
 
 
+AVERAGE_CLAIMS_BY_COUNTRY_SQL = """
+SELECT country, count(claims)::BIGINT AS patents, avg(claims)::DOUBLE AS mean_claims
+FROM patents WHERE claims IS NOT NULL GROUP BY country
+"""
+
+
+def average_claims_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of claims per country code (as stored), over patents that record
+    their claims; sums and counts combine map-side before the shuffle."""
+    pats = patents(spark, data_dir).filter(F.col("claims").isNotNull())
+    return pats.groupBy("country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("patents"),
+        (F.sum("claims") / F.count(F.lit(1))).cast("double").alias("mean_claims"))
+
+
 SORT_CITED_WITH_RANK_SQL = """
 SELECT cited AS value, row_number() OVER (ORDER BY cited)::BIGINT AS rank FROM citations
 """

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera import fs
 from tessera.functions.wiki import (BODY_ESCAPED, BODY_PLAIN, LINK_CANDIDATE, MAX_LINK_LENGTH,
                                     REJECTED_FIRST, TITLE_ESCAPED, TITLE_PLAIN)
-from tessera import fs
 from tessera.operators import graph, links
 from tessera.operators.ordering import global_row_number
 from tessera.persist import cut_lineage
+from tessera.plans.patents import pagerank_sql
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import write_lines
@@ -81,13 +82,13 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.pagerank_step(links.build_link_graph(dump(spark, data_dir)), 0.85)
 
 
-def _wiki_ranks(spark: SparkSession, data_dir: str, iterations: int, tolerance=None,
-                state_dir: str | None = None, report_path: str | None = None) -> DataFrame:
+def _wiki_ranks(spark: SparkSession, dump_df: DataFrame, iterations: int, tolerance=None,
+                state_dir: str | None = None, write_round0: bool = False) -> DataFrame:
     # The graph feeds the edges, the nodes and every saved round: parse the dump once.
-    g = cut_lineage(links.build_link_graph(dump(spark, data_dir)), "wiki-graph")
+    g = cut_lineage(links.build_link_graph(dump_df), "wiki-graph")
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
     round0 = f"{state_dir}/graph-round-0"
-    if report_path is not None and not fs.succeeded(spark, round0):
+    if write_round0 and not fs.succeeded(spark, round0):
         write_graph(g, round0)
     ranks = graph.pagerank(links.graph_edges(g), "src", "dst", iterations=iterations,
                            damping=0.85, nodes=links.graph_nodes(g), state_dir=state_dir,
@@ -97,7 +98,6 @@ def _wiki_ranks(spark: SparkSession, data_dir: str, iterations: int, tolerance=N
 
 
 def _wiki_pagerank_sql(rounds: int) -> str:
-    from tessera.plans.patents import pagerank_sql
     body = pagerank_sql("SELECT u, v FROM edges", rounds)[len("WITH "):]
     return ("WITH" + WIKI_LINKS_CTE + ",\nedges AS (SELECT page AS u, target AS v FROM occ),\n" + body)
 
@@ -108,31 +108,42 @@ SELECT node AS page, rank::DOUBLE AS rank,
 """
 
 
-def wiki_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                  report_path: str | None = None) -> DataFrame:
-    """Ten PageRank rounds over the link graph, reported by descending rank."""
+def ranked_pages(spark: SparkSession, dump_df: DataFrame, state_dir: str | None = None,
+                 report_path: str | None = None) -> DataFrame:
+    """Ten resumable PageRank rounds over a dump's link graph, reported by rank.
+
+    The link graph is written as round 0 and every round's page, rank and links go
+    to their own folder under ``state_dir``; a run stopped part-way resumes from the
+    last finished round.  The ``rank<TAB>page`` report is written in position order.
+    """
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
     report_path = report_path or f"{state_dir}/report"
-    ranks = _wiki_ranks(spark, data_dir, 10, state_dir=state_dir, report_path=report_path)
+    ranks = _wiki_ranks(spark, dump_df, 10, state_dir=state_dir, write_round0=True)
     ranked = global_row_number(ranks, [F.col("rank").desc(), F.col("page").asc()],
                                name="position")
-    if report_path is not None and not fs.succeeded(spark, report_path):
+    if not fs.succeeded(spark, report_path):
         ordered = ranked.repartitionByRange("position").sortWithinPartitions("position")
         write_lines(ordered, report_path, ["rank", "page"])
     return ranked.select("page", "rank", "position")
 
 
+def wiki_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                  report_path: str | None = None) -> DataFrame:
+    """Ten PageRank rounds over the wiki_dump link graph, reported by descending rank."""
+    return ranked_pages(spark, dump(spark, data_dir), state_dir, report_path)
+
+
 def wiki_pagerank_job(spark: SparkSession, input_path: str, state_dir: str,
                       report_path: str) -> DataFrame:
-    """Resumable ten-round PageRank of a dump, writing rounds and the final report."""
-    folder = input_path.rsplit("/", 1)[0]
-    return wiki_pagerank(spark, folder, state_dir=state_dir, report_path=report_path)
+    """Resumable ten-round PageRank of a dump table, writing rounds and the report."""
+    return ranked_pages(spark, spark.read.parquet(input_path), state_dir, report_path)
 
 
 def wiki_pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e-9,
                             max_rounds: int = 200, state_dir: str | None = None) -> DataFrame:
     """PageRank repeated until no rank changes by more than ``tolerance``."""
-    return _wiki_ranks(spark, data_dir, max_rounds, tolerance=tolerance, state_dir=state_dir)
+    return _wiki_ranks(spark, dump(spark, data_dir), max_rounds, tolerance=tolerance,
+                       state_dir=state_dir)
 
 
 WIKI_INBOUND_LINKS_SQL = "WITH" + WIKI_LINKS_CTE + """

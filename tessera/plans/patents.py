@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera import fs
 from tessera.operators import bloom, graph, relational as rel
 from tessera.operators.ordering import global_row_number, top_k
 from tessera.session import work_path
@@ -138,21 +139,26 @@ SELECT cited AS value, row_number() OVER (ORDER BY cited)::BIGINT AS rank FROM c
 """
 
 
-def sort_cited_with_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cited number ascending, numbered 1 to N; equal values take consecutive ranks.
+def cited_ranks(cits: DataFrame) -> DataFrame:
+    """``value, rank``: every cited number ascending, numbered 1 to N.
 
     A scan-order id breaks ties, so the rows of one very common value are spread over
     several range partitions instead of landing in a single task.
     """
-    values = citations(spark, data_dir).select(
-        F.col("cited").alias("value"), F.monotonically_increasing_id().alias("__tie"))
+    values = cits.select(F.col("cited").alias("value"),
+                         F.monotonically_increasing_id().alias("__tie"))
     ranked = global_row_number(values, ["value", "__tie"], name="rank")
     return ranked.select("value", "rank")
 
 
-def sort_cited_with_rank_job(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Write ``rank<TAB>value`` lines in rank order."""
-    ranked = sort_cited_with_rank(spark, data_dir)
+def sort_cited_with_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cited number ascending, numbered 1 to N; equal values take consecutive ranks."""
+    return cited_ranks(citations(spark, data_dir))
+
+
+def sort_cited_with_rank_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write ``rank<TAB>value`` lines in rank order for a citations table."""
+    ranked = cited_ranks(spark.read.parquet(input_path))
     ordered = ranked.repartitionByRange("rank").sortWithinPartitions("rank")
     write_lines(ordered, output_path, ["rank", "value"])
     return ranked
@@ -306,6 +312,16 @@ def _category_keys(spark: SparkSession, data_dir: str, category: int = 1) -> Dat
     return patents(spark, data_dir).filter(F.col("cat") == category).select("patent")
 
 
+def category_filter(spark: SparkSession, data_dir: str, path: str | None = None) -> bloom.BloomFilter:
+    """The saved filter of category-1 patent numbers at ``path``, built and saved
+    first when no filter is there yet."""
+    path = path or work_path(spark, "category-bloom")
+    if not fs.exists(spark, f"{path}/params.json"):
+        bloom.save_bloom(bloom.build_bloom(_category_keys(spark, data_dir), "patent",
+                                           BLOOM_BITS, BLOOM_HASHES), path, BLOOM_BITS, BLOOM_HASHES)
+    return bloom.load_bloom(spark, path)
+
+
 def build_bloom_filter(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """A 150,000-bit, two-hash filter of category-1 patent numbers, saved and read back.
 
@@ -313,8 +329,7 @@ def build_bloom_filter(spark: SparkSession, data_dir: str, path: str | None = No
     built over different inputs.
     """
     path = path or work_path(spark, "category-bloom")
-    bloom.save_bloom(bloom.build_bloom(_category_keys(spark, data_dir), "patent",
-                                       BLOOM_BITS, BLOOM_HASHES), path, BLOOM_BITS, BLOOM_HASHES)
+    category_filter(spark, data_dir, path)
     return spark.read.parquet(f"{path}/bits")
 
 
@@ -327,23 +342,18 @@ def bloom_semi_join_citations(spark: SparkSession, data_dir: str,
                               filter_path: str | None = None) -> DataFrame:
     """Citations of category-1 patents: a saved filter prunes rows on each task, then
     an exact semi-join removes the false matches."""
+    f = category_filter(spark, data_dir, filter_path)
     keys = _category_keys(spark, data_dir)
-    path = filter_path or work_path(spark, "category-bloom")
-    bloom.save_bloom(bloom.build_bloom(keys, "patent", BLOOM_BITS, BLOOM_HASHES), path,
-                     BLOOM_BITS, BLOOM_HASHES)
-    f = bloom.load_bloom(spark, path)
     pruned = bloom.bloom_prefilter(citations(spark, data_dir), "cited", f)
     return pruned.join(keys.select(F.col("patent").alias("cited")), "cited", "left_semi") \
         .select("citing", "cited")
 
 
-def bloom_filter_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloom_filter_false_positive_rate(spark: SparkSession, data_dir: str,
+                                     filter_path: str | None = None) -> DataFrame:
     """How many non-member cited numbers pass a filter of category-1 patents."""
+    f = category_filter(spark, data_dir, filter_path)
     keys = _category_keys(spark, data_dir).distinct()
-    path = work_path(spark, "category-bloom")
-    bloom.save_bloom(bloom.build_bloom(keys, "patent", BLOOM_BITS, BLOOM_HASHES), path,
-                     BLOOM_BITS, BLOOM_HASHES)
-    f = bloom.load_bloom(spark, path)
     members = keys.count()
     probes = (citations(spark, data_dir).select(F.col("cited").alias("patent")).distinct()
               .join(keys, "patent", "left_anti"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera import fs
 from tessera.operators import spatial
 from tessera.operators.bloom import load_bloom, save_bloom
 from tessera.session import work_path
@@ -50,13 +51,14 @@ def spatial_join_bloom(spark: SparkSession, data_dir: str, radius: float = 1.0,
                        filter_path: str | None = None) -> DataFrame:
     """The same distance join, first dropping FOO points whose cell no BAR point reaches.
 
-    The filter of BAR cells is built, saved and loaded back before the join, so it
-    can be reused by later runs over the same right side.
+    The filter of BAR cells is saved at ``filter_path`` and loaded back before the
+    join; a filter already saved there is reused instead of being built again.
     """
     left, right = sides(spark, data_dir)
     path = filter_path or work_path(spark, "bar-cells-bloom")
-    save_bloom(spatial.build_cell_bloom(right, radius, NUM_BITS, NUM_HASHES), path,
-               NUM_BITS, NUM_HASHES)
+    if not fs.exists(spark, f"{path}/params.json"):
+        save_bloom(spatial.build_cell_bloom(right, radius, NUM_BITS, NUM_HASHES), path,
+                   NUM_BITS, NUM_HASHES)
     return spatial.distance_join_bloom(left, right, load_bloom(spark, path), radius)
 
 

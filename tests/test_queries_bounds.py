@@ -97,3 +97,11 @@ def test_category_classifier_predicts_valid_categories(spark, sf001):
     assert pred.filter(~F.col("prediction").between(1, 6)).count() == 0
     accuracy = pred.agg(F.avg((F.col("cat") == F.col("prediction")).cast("double"))).first()[0]
     assert accuracy >= 0.10
+
+
+def test_saved_category_filter_is_reused(spark, sf0001):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="category-filter-") + "/f"
+    first = patents.bloom_semi_join_citations(spark, sf0001, filter_path=path).count()
+    again = patents.bloom_semi_join_citations(spark, sf0001, filter_path=path).count()
+    assert first == again

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tessera.functions.text import lines, lines_with_offsets, tokens
 from tessera.operators.ordering import global_row_number
+from tessera.persist import cut_lineage
 
 MAX_COOCCURRENCE_WINDOW = 20
 
@@ -129,7 +130,8 @@ def tfidf_top_terms(df: DataFrame, doc: str = "file_name", text: str = "content"
     limit runs as a window group limit, which keeps only k rows per file on each
     task before the shuffle.
     """
-    tf = term_frequencies(df, doc, text, stopwords)
+    # Materialised once: the document count and the scores both read it.
+    tf = cut_lineage(term_frequencies(df, doc, text, stopwords), "term-frequencies")
     docs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select(F.countDistinct("file")).first()[0] or 0
     scored = tf.join(docs, "term").withColumn(
@@ -146,7 +148,8 @@ def frequent_words(df: DataFrame, text: str = "content", support: float = 0.001)
     Counts are exact (map-side combined, then one shuffle of distinct words per
     task), which is within any error bound an approximate answer is allowed.
     """
-    counts = word_count(df, text)
+    # Materialised once: the total and the filter both read the counts.
+    counts = cut_lineage(word_count(df, text), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") >= F.lit(support * total))
 

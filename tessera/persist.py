@@ -13,6 +13,17 @@ from tessera.session import checkpoint_root
 
 
 def cut_lineage(df: DataFrame, label: str = "") -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return the read-back frame."""
+    """Materialise ``df`` in the checkpoint folder and return the read-back frame.
+
+    ``label`` becomes the job description of the writing job, so the step can be
+    found in Spark's event log.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    sc = df.sparkSession.sparkContext
+    if label:
+        sc.setJobDescription(f"checkpoint {label}")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        if label:
+            sc.setJobDescription(None)

@@ -125,10 +125,11 @@ def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 # --- connected components -----------------------------------------------------------------
 
-def _normalise(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Undirected edges as (hi, lo) with hi > lo; self-loops and repeats removed."""
-    return (df.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-            .filter(F.col("hi") != F.col("lo")).distinct())
+def _normalise(df: DataFrame, a: str, b: str, distinct: bool = True) -> DataFrame:
+    """Undirected edges as (hi, lo) with hi > lo; self-loops (and repeats) removed."""
+    out = (df.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+           .filter(F.col("hi") != F.col("lo")))
+    return out.distinct() if distinct else out
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -137,7 +138,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     mins = sym.groupBy("u").agg(F.min("v").alias("m"))
     mins = mins.select("u", F.least("u", "m").alias("m"))
     out = sym.filter(F.col("v") > F.col("u")).join(mins, "u").select("v", "m")
-    return _normalise(out, "v", "m")
+    # Repeated edges do not change the small-star step that follows, which removes them.
+    return _normalise(out, "v", "m", distinct=False)
 
 
 def _small_star(e: DataFrame) -> DataFrame:

@@ -70,6 +70,12 @@ def sort_with_rank(df: DataFrame, order_by, name: str = "rank") -> DataFrame:
     return global_row_number(df, order_by, name=name)
 
 
+def rank_report(ranks: DataFrame, rank: str = "rank", key: str = "page",
+                name: str = "position") -> DataFrame:
+    """Every row by descending ``rank`` (ties by ascending ``key``) with its position."""
+    return global_row_number(ranks, [F.col(rank).desc(), F.col(key).asc()], name=name)
+
+
 def top_k(df: DataFrame, order_by, k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order_by`` order with their 1-based position.
 

@@ -8,7 +8,7 @@ from tessera import fs
 from tessera.functions.wiki import (BODY_ESCAPED, BODY_PLAIN, LINK_CANDIDATE, MAX_LINK_LENGTH,
                                     REJECTED_FIRST, TITLE_ESCAPED, TITLE_PLAIN)
 from tessera.operators import graph, links
-from tessera.operators.ordering import global_row_number
+from tessera.operators.ordering import rank_report
 from tessera.persist import cut_lineage
 from tessera.plans.patents import pagerank_sql
 from tessera.session import work_path
@@ -119,8 +119,7 @@ def ranked_pages(spark: SparkSession, dump_df: DataFrame, state_dir: str | None
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
     report_path = report_path or f"{state_dir}/report"
     ranks = _wiki_ranks(spark, dump_df, 10, state_dir=state_dir, write_round0=True)
-    ranked = global_row_number(ranks, [F.col("rank").desc(), F.col("page").asc()],
-                               name="position")
+    ranked = rank_report(ranks, "rank", "page", "position")
     if not fs.succeeded(spark, report_path):
         ordered = ranked.repartitionByRange("position").sortWithinPartitions("position")
         write_lines(ordered, report_path, ["rank", "page"])

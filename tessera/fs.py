@@ -76,3 +76,17 @@ def empty_files(spark: SparkSession, path: str, recursive: bool = False) -> list
         if status.getLen() == 0 and not name.startswith((".", "_")):
             out.append(status.getPath().toString())
     return out
+
+
+def list_all_files(spark: SparkSession, path: str, recursive: bool = False) -> list[str]:
+    """Full paths of the data files under ``path`` (hidden and ``_`` files skipped)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if fs.getFileStatus(jpath).isFile():
+        return [jpath.toString()]
+    out = []
+    files = fs.listFiles(jpath, recursive)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith((".", "_")):
+            out.append(status.getPath().toString())
+    return sorted(out)

@@ -100,3 +100,14 @@ def test_sequence_file_rejects_values_beyond_32_bits(spark):
     df = spark.createDataFrame([("a", 1 << 40)], "word string, n bigint")
     with pytest.raises(ValueError):
         hadoop.write_sequence_file(df, tempfile.mkdtemp(prefix="seq-") + "/out", "word", "n")
+
+
+def test_splittable_offsets_match_whole_file_offsets(spark):
+    from tessera.sources.text import read_large_files_with_offsets
+    folder = tempfile.mkdtemp(prefix="big-")
+    _write(folder, "a.txt", "é a\r\nb b\n\nc".encode())
+    _write(folder, "b.txt", "x\ry\r\n\r\nzß\n".encode() * 3)
+    _write(folder, "e.txt", b"")
+    whole = sorted(tuple(r) for r in read_lines_with_offsets(spark, folder).collect())
+    split = sorted(tuple(r) for r in read_large_files_with_offsets(spark, folder).collect())
+    assert split == whole

@@ -94,7 +94,8 @@ def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
     distinct = edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).distinct()
     popular = (distinct.groupBy("t").agg(F.count(F.lit(1)).alias("c"))
                .filter(F.col("c") >= min_count).select("t"))
-    kept = distinct.join(popular, "t", "left_semi")
+    # Read by the degree count, both splits and the pair joins: materialise once.
+    kept = cut_lineage(distinct.join(popular, "t", "left_semi"), "co-citation-edges")
     degrees = kept.groupBy("s").agg(F.count(F.lit(1)).alias("d"))
     hot_sources = degrees.filter(F.col("d") > hot_degree).select("s")
     small = kept.join(hot_sources, "s", "left_anti")

@@ -83,7 +83,8 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wiki_ranks(spark: SparkSession, dump_df: DataFrame, iterations: int, tolerance=None,
-                state_dir: str | None = None, write_round0: bool = False) -> DataFrame:
+                state_dir: str | None = None, write_round0: bool = False,
+                save_links: bool = False) -> DataFrame:
     # The graph feeds the edges, the nodes and every saved round: parse the dump once.
     g = cut_lineage(links.build_link_graph(dump_df), "wiki-graph")
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
@@ -93,7 +94,8 @@ def _wiki_ranks(spark: SparkSession, dump_df: DataFrame, iterations: int, tolera
     ranks = graph.pagerank(links.graph_edges(g), "src", "dst", iterations=iterations,
                            damping=0.85, nodes=links.graph_nodes(g), state_dir=state_dir,
                            tolerance=tolerance,
-                           payload=g.select(F.col("page").alias("node"), "links"))
+                           payload=g.select(F.col("page").alias("node"), "links")
+                           if save_links else None)
     return ranks.select(F.col("node").alias("page"), "rank")
 
 
@@ -118,7 +120,8 @@ def ranked_pages(spark: SparkSession, dump_df: DataFrame, state_dir: str | None
     """
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
     report_path = report_path or f"{state_dir}/report"
-    ranks = _wiki_ranks(spark, dump_df, 10, state_dir=state_dir, write_round0=True)
+    ranks = _wiki_ranks(spark, dump_df, 10, state_dir=state_dir, write_round0=True,
+                        save_links=True)
     ranked = rank_report(ranks, "rank", "page", "position")
     if not fs.succeeded(spark, report_path):
         ordered = ranked.repartitionByRange("position").sortWithinPartitions("position")

@@ -225,14 +225,15 @@ def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85) -
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: int = 10,
              damping: float = 0.85, nodes: DataFrame | None = None,
              state_dir: str | None = None, tolerance: float | None = None,
-             payload: DataFrame | None = None) -> DataFrame:
+             payload: DataFrame | None = None, rounds_per_save: int = 1) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds from rank 1.0.
 
     ``nodes`` defaults to every source and target.  With ``tolerance`` the rounds stop
-    early once no rank changes by more than it.  Each finished round is saved under
-    ``state_dir`` (with ``payload`` columns joined on ``node`` when given) and a
-    restarted run resumes from the last saved round.  A round is a single job: the
-    largest change is observed while the round is written.
+    once no rank changes by more than it in a saved round.  Every ``rounds_per_save``-th
+    round is saved under ``state_dir`` (with ``payload`` columns joined on ``node``
+    when given) and a restarted run resumes from the last saved round.  The rounds
+    between two saves run as one Spark job, and the largest change of the saved round
+    is observed while it is written.
     """
     spark = edges.sparkSession
     state_dir = state_dir or work_path(spark, "pagerank")
@@ -252,11 +253,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
     else:
         ranks = read_round(spark, state_dir, k).select("node", "rank")
     while k < iterations:
-        observed = Observation(f"pagerank-{k + 1}")
-        new = pagerank_round(wedges, ranks, damping).observe(
+        step = max(1, min(rounds_per_save, iterations - k))
+        current = ranks
+        for _ in range(step - 1):
+            current = pagerank_round(wedges, current, damping).select("node", "rank")
+        observed = Observation(f"pagerank-{k + step}")
+        new = pagerank_round(wedges, current, damping).observe(
             observed, F.max("delta").alias("max_delta"))
-        ranks = persist(new.drop("delta") if payload is not None else new, k + 1)
-        k += 1
+        ranks = persist(new.drop("delta") if payload is not None else new, k + step)
+        k += step
         change = observed.get.get("max_delta")
         if tolerance is not None and (change is None or change <= tolerance):
             break

@@ -84,7 +84,7 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wiki_ranks(spark: SparkSession, dump_df: DataFrame, iterations: int, tolerance=None,
                 state_dir: str | None = None, write_round0: bool = False,
-                save_links: bool = False) -> DataFrame:
+                save_links: bool = False, rounds_per_save: int = 1) -> DataFrame:
     # The graph feeds the edges, the nodes and every saved round: parse the dump once.
     g = cut_lineage(links.build_link_graph(dump_df), "wiki-graph")
     state_dir = state_dir or work_path(spark, "wiki-pagerank")
@@ -95,7 +95,7 @@ def _wiki_ranks(spark: SparkSession, dump_df: DataFrame, iterations: int, tolera
                            damping=0.85, nodes=links.graph_nodes(g), state_dir=state_dir,
                            tolerance=tolerance,
                            payload=g.select(F.col("page").alias("node"), "links")
-                           if save_links else None)
+                           if save_links else None, rounds_per_save=rounds_per_save)
     return ranks.select(F.col("node").alias("page"), "rank")
 
 
@@ -143,9 +143,14 @@ def wiki_pagerank_job(spark: SparkSession, input_path: str, state_dir: str,
 
 def wiki_pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e-9,
                             max_rounds: int = 200, state_dir: str | None = None) -> DataFrame:
-    """PageRank repeated until no rank changes by more than ``tolerance``."""
+    """PageRank repeated until no rank changes by more than ``tolerance``.
+
+    Rounds run five to a job and every fifth round is saved and checked, so the run
+    may go up to four rounds past the first quiet round; extra rounds only move the
+    ranks closer to the fixed point.
+    """
     return _wiki_ranks(spark, dump(spark, data_dir), max_rounds, tolerance=tolerance,
-                       state_dir=state_dir)
+                       state_dir=state_dir, rounds_per_save=5)
 
 
 WIKI_INBOUND_LINKS_SQL = "WITH" + WIKI_LINKS_CTE + """

@@ -156,3 +156,13 @@ def test_wiki_pagerank_job_resumes_in_the_same_state_folder(spark, sf0001):
     assert first == again
     lines = spark.read.text(report).collect()
     assert len(lines) == len(first)
+
+
+def test_rounds_per_save_gives_the_same_ranks(spark):
+    g = wiki_graph(spark)
+    edges, nodes = links.graph_edges(g), links.graph_nodes(g)
+    one = {r["node"]: r["rank"] for r in graph.pagerank(edges, iterations=10, nodes=nodes).collect()}
+    grouped = {r["node"]: r["rank"] for r in graph.pagerank(
+        edges, iterations=10, nodes=nodes, rounds_per_save=3).collect()}
+    assert one.keys() == grouped.keys()
+    assert all(abs(one[k] - grouped[k]) < 1e-12 for k in one)

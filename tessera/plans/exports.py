@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.text import word_count as count_words
+from tessera.plans.corpus import WORD_COUNT_SQL
 from tessera.session import work_path
 from tessera.sources.hadoop import (read_sequence_file, read_sorted_kv, write_sequence_file,
                                     write_sorted_kv)
 from tessera.sources.tables import read_table
 
-SEQUENCE_FILE_ROUNDTRIP_SQL = r"""
-SELECT word, count(*)::BIGINT AS n
-FROM (SELECT unnest(regexp_extract_all(content, '[^ \t\n\r\f]+')) AS word FROM text_files)
-GROUP BY word
-"""
+# The round trip must return exactly the word counts.
+SEQUENCE_FILE_ROUNDTRIP_SQL = WORD_COUNT_SQL
 
 
 def sequence_file_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -68,6 +68,9 @@ def test_sorted_export_scans_back_in_key_order(spark):
     df = spark.createDataFrame(rows, "key bigint, value string").repartition(3)
     path = tempfile.mkdtemp(prefix="map-") + "/out"
     hadoop.write_sorted_kv(df, path, "key", "value", partitions=3)
+    parts = [p for p in os.listdir(path) if p.startswith("part-")]
+    assert parts and all(sorted(os.listdir(os.path.join(path, p)))[-2:] == ["data", "index"]
+                         for p in parts)
     back = hadoop.read_sorted_kv(spark, path).orderBy("seq").collect()
     assert [r["key"] for r in back] == sorted(k for k, _ in rows)
     assert [r["seq"] for r in back] == list(range(1, 8))

@@ -191,29 +191,56 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 # --- PageRank --------------------------------------------------------------------------------
 
 def weighted_out_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
-                       num_partitions: int | None = None) -> DataFrame:
-    """``src, dst, w``: each distinct edge with its share of the source's rank.
-
-    w = (listings of src -> dst) / (out-degree of src), so repeated edges count each
-    time.  The result is hash-partitioned by ``src`` and checkpointed, which lets every
-    round join it with the ranks without shuffling the edges again.
+                       num_partitions: int | None = None, hot_fan_out: int = 1_000_000,
+                       buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """``(wedges, salts)`` for PageRank rounds.
+
+    ``wedges`` (``src, salt, dst, w``) holds each distinct edge with its share of the
+    source's rank: w = (listings of src -> dst) / (out-degree of src), so repeated
+    edges count each time.  It is hash-partitioned by (src, salt) and checkpointed,
+    so every round joins it with the ranks without shuffling the edges again.
+
+    A source with more than ``hot_fan_out`` distinct targets would put all its edges
+    in one partition, so its edges are dealt over ``buckets`` salts by a hash of the
+    target.  ``salts`` (``src, salt``) lists the salts of those hot sources; a round
+    copies a hot source's rank once per salt.  Other sources use salt 0.
     """
     spark = edges.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     multi = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(
         F.count(F.lit(1)).alias("c"))
-    out = multi.groupBy("src").agg(F.sum("c").alias("deg"))
-    w = multi.join(out, "src").select("src", "dst", (F.col("c") / F.col("deg")).alias("w"))
-    return cut_lineage(w.repartition(n, "src"), "pagerank-edges")
-
-
-def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
+    # One row per source: out-degree (listings) and fan-out (distinct targets).
+    out = cut_lineage(multi.groupBy("src").agg(
+        F.sum("c").alias("deg"), F.count(F.lit(1)).alias("fan"),
+        (F.count(F.lit(1)) > hot_fan_out).alias("hot")), "pagerank-degrees")
+    salts = cut_lineage(out.filter("hot").select(
+        "src", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("salt")),
+        "pagerank-hot-sources")
+    w = (multi.join(out, "src")
+         .select("src", F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(buckets)))
+                 .otherwise(F.lit(0)).cast("int").alias("salt"),
+                 "dst", (F.col("c") / F.col("deg")).alias("w")))
+    return cut_lineage(w.repartition(n, "src", "salt"), "pagerank-edges",
+                       keep_partitioning=True), salts
+
+
+def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85,
+                   salts: DataFrame | None = None) -> DataFrame:
     """``node, rank, delta``: r'(v) = (1 - d) + d * sum over edges u -> v of r(u) * w(u, v).
 
     ``ranks`` holds every node.  Ranks are not normalised; a node without out-edges
-    passes nothing on.  ``delta`` is the change from the previous rank.
+    passes nothing on.  ``delta`` is the change from the previous rank.  With
+    ``salts``, a hot source's rank meets each of its salted edge groups.
     """
-    contrib = (wedges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+    keyed = ranks.select(F.col("node").alias("src"), "rank")
+    if salts is None:
+        keyed = keyed.select("src", F.lit(0).alias("salt"), "rank")
+    else:
+        keyed = keyed.join(salts, "src", "left").select(
+            "src", F.coalesce("salt", F.lit(0)).cast("int").alias("salt"), "rank")
+    # Stream the pre-partitioned edges past a per-partition hash table of the ranks:
+    # only the ranks are shuffled, and the edge table is never broadcast or sorted.
+    contrib = (wedges.join(keyed.hint("shuffle_hash"), ["src", "salt"])
                .select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c")))
     sums = contrib.groupBy("node").agg(F.sum("c").alias("s"))
     new = ranks.select("node", F.col("rank").alias("old")).join(sums, "node", "left")
@@ -225,7 +252,8 @@ def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85) -
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: int = 10,
              damping: float = 0.85, nodes: DataFrame | None = None,
              state_dir: str | None = None, tolerance: float | None = None,
-             payload: DataFrame | None = None, rounds_per_save: int = 1) -> DataFrame:
+             payload: DataFrame | None = None, rounds_per_save: int = 1,
+             hot_fan_out: int = 1_000_000) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds from rank 1.0.
 
     ``nodes`` defaults to every source and target.  With ``tolerance`` the rounds stop
@@ -240,7 +268,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
     if nodes is None:
         nodes = (edges.select(F.col(src).alias("node"))
                  .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
-    wedges = weighted_out_edges(edges, src, dst)
+    wedges, salts = weighted_out_edges(edges, src, dst, hot_fan_out=hot_fan_out)
 
     def persist(ranks: DataFrame, k: int) -> DataFrame:
         out = ranks if payload is None else ranks.join(payload, "node", "left")
@@ -256,9 +284,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
         step = max(1, min(rounds_per_save, iterations - k))
         current = ranks
         for _ in range(step - 1):
-            current = pagerank_round(wedges, current, damping).select("node", "rank")
+            current = pagerank_round(wedges, current, damping, salts).select("node", "rank")
         observed = Observation(f"pagerank-{k + step}")
-        new = pagerank_round(wedges, current, damping).observe(
+        new = pagerank_round(wedges, current, damping, salts).observe(
             observed, F.max("delta").alias("max_delta"))
         ranks = persist(new.drop("delta") if payload is not None else new, k + step)
         k += step

@@ -12,18 +12,30 @@ from pyspark.sql import DataFrame
 from tessera.session import checkpoint_root
 
 
-def cut_lineage(df: DataFrame, label: str = "") -> DataFrame:
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+def cut_lineage(df: DataFrame, label: str = "", keep_partitioning: bool = False) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return the read-back frame.
 
     ``label`` becomes the job description of the writing job, so the step can be
-    found in Spark's event log.
+    found in Spark's event log.  With ``keep_partitioning`` the checkpoint records the
+    frame's hash partitioning, so later joins on those keys shuffle only the other
+    side.  A plan run adaptively reports no partitioning, so that checkpoint job runs
+    without adaptive execution; the setting is restored afterwards.
     """
-    checkpoint_root(df.sparkSession)
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    sc = spark.sparkContext
     if label:
         sc.setJobDescription(f"checkpoint {label}")
+    adaptive = spark.conf.get(_ADAPTIVE, "true")
     try:
+        if keep_partitioning:
+            spark.conf.set(_ADAPTIVE, "false")
         return df.checkpoint(eager=True)
     finally:
+        if keep_partitioning:
+            spark.conf.set(_ADAPTIVE, adaptive)
         if label:
             sc.setJobDescription(None)

@@ -166,3 +166,12 @@ def test_rounds_per_save_gives_the_same_ranks(spark):
         edges, iterations=10, nodes=nodes, rounds_per_save=3).collect()}
     assert one.keys() == grouped.keys()
     assert all(abs(one[k] - grouped[k]) < 1e-12 for k in one)
+
+
+def test_salted_hot_sources_give_the_same_ranks(spark):
+    rows = [(0, t) for t in range(1, 40)] + [(t, (t * 7) % 40) for t in range(1, 40)] + [(0, 3)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint")
+    plain = {r["node"]: r["rank"] for r in graph.pagerank(edges, iterations=6).collect()}
+    salted = {r["node"]: r["rank"] for r in graph.pagerank(edges, iterations=6, hot_fan_out=5).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[k] - salted[k]) < 1e-12 for k in plain)

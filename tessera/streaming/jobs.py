@@ -35,7 +35,12 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def _upsert(table: str, keys: list[str], schema: T.StructType):
-    """foreachBatch handler: replace the changed keys' rows in a versioned table."""
+    """foreachBatch handler: replace the changed keys' rows in a versioned table.
+
+    Each batch writes a complete new snapshot (unchanged rows are carried over), so
+    the cost of a batch grows with the result table; a batch already published under
+    its id is skipped, which makes a replay after a restart harmless.
+    """
     def handle(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         if batch_id in committed_versions(spark, table):

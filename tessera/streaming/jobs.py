@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tessera.functions.logstamp import stamp_hour
 from tessera.functions.text import tokens
 from tessera.session import work_path
-from tessera.streaming.tables import commit, committed_versions, read_current
+from tessera.streaming.tables import commit, merged_batches, read_current
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<folder>/<name>*.parquet`` files as a stream, schema taken from them."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Read ``<folder>/<name>*.parquet`` as a stream, schema taken from the data.
+
+    Each match is a file or a folder of part files, as Spark writes tables.
+    """
+    pattern = f"{folder}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -34,6 +36,22 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _publish(changes: DataFrame, batch_id: int, table: str, write) -> None:
+    """Call ``write(changes)`` unless this batch is already in the table.
+
+    The batch is always read to its end, as Spark keeps a batch's running state only
+    then; a stop between publishing and Spark's own commit needs that on restart.
+    """
+    if batch_id in merged_batches(changes.sparkSession, table):
+        changes.write.format("noop").mode("overwrite").save()
+        return
+    changes = changes.persist()
+    try:
+        write(changes)
+    finally:
+        changes.unpersist()
+
+
 def _upsert(table: str, keys: list[str], schema: T.StructType):
     """foreachBatch handler: replace the changed keys' rows in a versioned table.
 
@@ -42,13 +60,12 @@ def _upsert(table: str, keys: list[str], schema: T.StructType):
     its id is skipped, which makes a replay after a restart harmless.
     """
     def handle(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        if batch_id in committed_versions(spark, table):
-            return
-        current = read_current(spark, table, schema)
-        changed = changes.select(*schema.fieldNames())
-        merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        commit(merged, table, batch_id)
+        def write(changes: DataFrame) -> None:
+            current = read_current(changes.sparkSession, table, schema)
+            changed = changes.select(*schema.fieldNames())
+            merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+            commit(merged, table, batch_id)
+        _publish(changes, batch_id, table, write)
     return handle
 
 
@@ -89,13 +106,12 @@ HOURLY_SCHEMA = T.StructType([T.StructField("hour", T.IntegerType()),
 
 def _publish_hours(table: str):
     def handle(counts: DataFrame, batch_id: int) -> None:
-        spark = counts.sparkSession
-        if batch_id in committed_versions(spark, table):
-            return
-        hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-        full = hours.join(counts, "hour", "left").select(
-            "hour", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-        commit(full.coalesce(1), table, batch_id)
+        def write(counts: DataFrame) -> None:
+            hours = counts.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+            full = hours.join(counts, "hour", "left").select(
+                "hour", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+            commit(full.coalesce(1), table, batch_id)
+        _publish(counts, batch_id, table, write)
     return handle
 
 
@@ -111,8 +127,7 @@ def hourly_web_traffic_stream(spark: SparkSession, data_dir: str, checkpoint: st
               .groupBy("hour").agg(F.count(F.lit(1)).alias("n")))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_hours(table)),
          checkpoint)
-    versions = committed_versions(spark, table)
-    if not versions:
+    if not merged_batches(spark, table):
         empty = spark.createDataFrame([], "hour int, n bigint")
         _publish_hours(table)(empty, 0)
     return _latest(spark, table, HOURLY_SCHEMA)

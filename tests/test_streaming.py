@@ -80,3 +80,44 @@ def test_hourly_traffic_stream_equals_batch_over_batches(spark):
     batch = hourly_counts(spark.createDataFrame(lines, "line string"))
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch.collect())
     assert out.count() == 24
+def test_stateful_streams_restart_after_a_stop_before_the_last_commit(spark):
+    """The result of the last batch is out, but Spark has not yet noted the batch as done."""
+    import datetime as dt
+    t0 = dt.datetime(2021, 3, 1, 10, 5)
+    cases = [
+        (jobs.word_count_stream, "text_files", "file_name string, content string",
+         [(f"f{i}", f"a b{i % 3}") for i in range(6)], ("f9", "a z"),
+         {("a", 7), ("b0", 2), ("b1", 2), ("b2", 2), ("z", 1)}),
+        (jobs.readings_hourly_stream, "readings",
+         "sensor_id bigint, seq bigint, ts timestamp_ntz, value double",
+         [(1, i, t0, float(i)) for i in range(4)], (1, 9, t0, 14.0),
+         {(1, dt.datetime(2021, 3, 1, 10), 5, 4.0)}),
+    ]
+    for job, name, schema, rows, late, expected in cases:
+        folder = _split_table(spark, rows, schema, name, 2)
+        state = tempfile.mkdtemp(prefix="restart-")
+        job(spark, folder, checkpoint=f"{state}/ck", table=f"{state}/t", max_files_per_trigger=1)
+        commits = f"{state}/ck/commits"
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for left in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{commits}/{left}"):
+                os.remove(f"{commits}/{left}")
+        spark.createDataFrame([late], schema).write.parquet(f"{folder}/{name}-late.parquet")
+        again = job(spark, folder, checkpoint=f"{state}/ck", table=f"{state}/t")
+        assert {tuple(r) for r in again.collect()} == expected
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    rows = spark.createDataFrame([(1, 2), (1, 2), (3, 4), (5, 6)], "citing bigint, cited bigint")
+    rows.repartition(3).write.parquet(f"{folder}/citations.parquet")
+    out = jobs.citations_dedup_stream(spark, folder, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2), (3, 4), (5, 6)]
+
+
+def test_a_batch_merged_after_a_later_one_counts(spark):
+    table = tempfile.mkdtemp(prefix="late-") + "/t"
+    batch = spark.createDataFrame([(1, 9)], "citing bigint, cited bigint")
+    assert [merges.merge_citation_counts(spark, table, batch, i) for i in (0, 2, 1, 2)] == [
+        True, True, True, False]
+    assert [tuple(r) for r in merges.read_citation_counts(spark, table).collect()] == [(9, 3)]

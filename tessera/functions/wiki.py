@@ -20,7 +20,7 @@ TITLE_PLAIN = r"(?s)<title>(.*?)</title>"
 TITLE_ESCAPED = r"(?s)&lttitle&gt(.*?)&lt/title&gt"
 BODY_PLAIN = r"(?s)<text(?:\s[^>]*)?>(.*?)</text>"
 BODY_ESCAPED = r"(?s)&lttext xml:space.*?&gt(.*?)&lt/text&gt"
-LINK_CANDIDATE = r"\[.+?\]"
+LINK_CANDIDATE = r"(?s)\[.+?\]"
 # Characters that may not open a link target.
 REJECTED_FIRST = "#,.&'-{"
 # Characters that may not appear anywhere in a link.

@@ -52,7 +52,10 @@ def _is_integral(df: DataFrame, c: Column) -> bool:
 def bit_positions(keys: list[Column], num_bits: int, num_hashes: int) -> list[Column]:
     h1 = F.xxhash64(*keys)
     h2 = F.hash(*keys).cast("bigint")
-    return [F.pmod(h1 + F.lit(i) * h2, F.lit(num_bits)) for i in range(num_hashes)]
+    # Both are reduced first, so that no sum or product leaves the 64-bit range.
+    size = F.lit(num_bits).cast("bigint")
+    return [F.pmod(F.pmod(h1, size) + F.lit(i) * F.pmod(h2, size), size)
+            for i in range(num_hashes)]
 
 
 def build_bloom(df: DataFrame, cols, num_bits: int = 150_000, num_hashes: int = 2) -> DataFrame:

@@ -83,7 +83,7 @@ def salted_join(left: DataFrame, right: DataFrame, left_keys, right_keys, how: s
             cond = c if cond is None else cond & c
         return df.join(hot, cond, "left").drop(*hot_names)
 
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.monotonically_increasing_id())
+    row_hash = F.xxhash64(*left.columns)  # of values only, so a retried task deals alike
     lt = mark(left, lk).withColumn(
         "__salt", F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(buckets)))
         .otherwise(F.lit(0))).drop("__is_hot")

@@ -13,7 +13,6 @@ from tessera.functions.text import lines, lines_with_offsets, tokens
 from tessera.operators.ordering import global_row_number
 from tessera.persist import cut_lineage
 
-MAX_COOCCURRENCE_WINDOW = 20
 
 
 def tokenize(df: DataFrame, text: str, mode: str = "whitespace",
@@ -103,7 +102,6 @@ def cooccurrence(df: DataFrame, text: str = "content", window: int = 2) -> DataF
     Each document is one token sequence; documents never pair with each other.  A
     pair is stored as (least, greatest), and a word may pair with itself.
     """
-    window = min(int(window), MAX_COOCCURRENCE_WINDOW)
     if window < 2:
         raise ValueError("window must be at least 2")
     t = F.col("__t")

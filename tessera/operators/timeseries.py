@@ -26,6 +26,7 @@ def moving_average(df: DataFrame, value: str, order_by, n: int = 5, partition_by
     """
     if n < 1:
         raise ValueError("n must be positive")
+    block_rows = max(block_rows, n - 1)  # a window may reach back into one block only
     parts = list(partition_by)
     order = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
     numbered = global_row_number(df, order, parts, name="__r")

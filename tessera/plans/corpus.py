@@ -187,6 +187,10 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- co-occurrence ------------------------------------------------------------------
 
+#: The widest window that the co-occurrence jobs use; wider ones are narrowed to it.
+MAX_WINDOW = 20
+
+
 def cooccurrence_sql(window: int) -> str:
     """Pairs of letter-only tokens 1..window-1 apart, counted per unordered pair."""
     arms = "\nUNION ALL\n".join(
@@ -210,14 +214,15 @@ WORD_COOCCURRENCE_WINDOW5_SQL = cooccurrence_sql(5)
 def word_cooccurrence(spark: SparkSession, data_dir: str, window: int = 2) -> DataFrame:
     """Unordered pairs of adjacent letter-only words within each file (one row per
     whole file in text_files)."""
-    return ops.cooccurrence(_corpus(spark, data_dir), "content", window)
+    return ops.cooccurrence(_corpus(spark, data_dir), "content", min(window, MAX_WINDOW))
 
 
 def word_cooccurrence_job(spark: SparkSession, input_folder: str, output_path: str,
                           window: int = 2) -> DataFrame:
     """Read a folder of text files, one whole record per file, and write
     ``word_a,word_b<TAB>n`` lines; the window is capped at 20."""
-    pairs = ops.cooccurrence(read_corpus(spark, input_folder), "content", window)
+    pairs = ops.cooccurrence(read_corpus(spark, input_folder), "content",
+                             min(window, MAX_WINDOW))
     write_lines(pairs.select(F.concat_ws(",", "word_a", "word_b").alias("pair"), "n"),
                 output_path, ["pair", "n"])
     return pairs

@@ -63,7 +63,11 @@ def rating_matrix_factorization(spark: SparkSession, data_dir: str, rank: int =
 
 
 def _neighbour_features(patents: DataFrame, citations: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per patent, how many cited and citing patents carry each known category."""
+    """Per patent, how many cited and citing patents carry each known category.
+
+    A patent that cites itself would tell its own category, so such rows are left out.
+    """
+    citations = citations.filter("citing != cited")
     cats = list(range(1, 7))
     lab = labels.select(F.col("patent").alias("other"), F.col("cat").alias("ocat"))
     out_edges = citations.select(F.col("citing").alias("patent"), F.col("cited").alias("other"))

@@ -77,9 +77,8 @@ DIFFERENCE_PEOPLE_SQL = f"SELECT * FROM {_rel_sql('R')} EXCEPT SELECT * FROM {_r
 def difference_people(spark: SparkSession, data_dir: str, left: str = "R") -> DataFrame:
     """Distinct rows of the left relation that occur in no other relation."""
     people = read_table(spark, data_dir, "people")
-    names = [r[0] for r in people.select("relation").distinct().collect()]
-    others = [relation(spark, data_dir, n) for n in sorted(names) if n != left]
-    return rel.difference(relation(spark, data_dir, left), *others)
+    others = people.filter(F.col("relation") != left).select(*PERSON_COLUMNS)
+    return rel.difference(relation(spark, data_dir, left), others)
 
 
 EXPORT_RELATION_TEXT_SQL = f"""

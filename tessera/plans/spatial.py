@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera import fs
@@ -52,10 +54,12 @@ def spatial_join_bloom(spark: SparkSession, data_dir: str, radius: float = 1.0,
     """The same distance join, first dropping FOO points whose cell no BAR point reaches.
 
     The filter of BAR cells is saved at ``filter_path`` and loaded back before the
-    join; a filter already saved there is reused instead of being built again.
+    join; a filter already saved there for the same points and radius is reused.
     """
     left, right = sides(spark, data_dir)
     path = filter_path or work_path(spark, "bar-cells-bloom")
+    # Cells depend on the radius, and the filter on its points.
+    path = f"{path}/{hashlib.sha256(f'{data_dir} {float(radius)}'.encode()).hexdigest()[:16]}"
     if not fs.exists(spark, f"{path}/params.json"):
         save_bloom(spatial.build_cell_bloom(right, radius, NUM_BITS, NUM_HASHES), path,
                    NUM_BITS, NUM_HASHES)

@@ -50,16 +50,24 @@ def _check_int_range(df: DataFrame, cols: list[str]) -> None:
             raise ValueError(f"integer {v} does not fit a 32-bit IntWritable")
 
 
+def _required(col: str):
+    """The column's value; a NULL, which the format cannot hold, stops the export."""
+    return F.coalesce(F.col(col), F.raise_error(F.lit(
+        f"column {col} has a NULL, which a key/value file cannot hold"))).alias(col)
+
+
 def _typed_pairs(df: DataFrame, key: str, value: str):
     kinds = (_kind(df, key), _kind(df, value))
     _check_int_range(df, [c for c, k in zip((key, value), kinds) if k == "int"])
-    pairs = df.select(key, value).filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-    return pairs.rdd.map(tuple), kinds
+    return df.select(_required(key), _required(value)).rdd.map(tuple), kinds
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
                         compress: bool = True) -> None:
-    """Write ``key, value`` as a block-compressed SequenceFile (Text / IntWritable)."""
+    """Write ``key, value`` as a block-compressed SequenceFile (Text / IntWritable).
+
+    A NULL key or value is an error.
+    """
     rdd, (kk, vk) = _typed_pairs(df, key, value)
     rdd.saveAsNewAPIHadoopFile(path, SEQUENCE_OUTPUT, keyClass=_WRITABLE[kk],
                                valueClass=_WRITABLE[vk], conf=_compression(compress))
@@ -78,11 +86,10 @@ def write_sorted_kv(df: DataFrame, path: str, key: str, value: str,
                     partitions: int | None = None, compress: bool = True) -> None:
     """Export ``key, value`` as MapFiles: range-partitioned so that every key of one
     file is below every key of the next, sorted within each file, each file with
-    its key index."""
+    its key index.  A NULL key or value is an error."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.select(key, value).filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-               .repartitionByRange(n, key).sortWithinPartitions(key))
+    ordered = (df.select(key, value).repartitionByRange(n, key).sortWithinPartitions(key))
     rdd, (kk, vk) = _typed_pairs(ordered, key, value)
     rdd.saveAsNewAPIHadoopFile(path, MAP_OUTPUT, keyClass=_WRITABLE[kk],
                                valueClass=_WRITABLE[vk], conf=_compression(compress))

@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-MAX_STOPWORDS = 100_000
 
+def stopwords_frame(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The stop words as a one-column DataFrame ``word``.
 
-def stopword_list(path: str | None = None) -> list[str]:
-    """Whitespace-separated words from ``path`` or from the packaged list."""
+    They are separated by white space, in the text file at ``path`` (any storage that
+    Spark reads) or in the packaged list.
+    """
     if path is None:
         text = resources.files("tessera.resources").joinpath("stopwords.txt").read_text("utf-8")
-    else:
-        with open(path, encoding="utf-8") as handle:
-            text = handle.read()
-    words = text.split()
-    if len(words) > MAX_STOPWORDS:
-        raise ValueError("stop-word list is too long to ship with a job")
-    return words
-
-
-def stopwords_frame(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """The stop words as a one-column DataFrame ``word``."""
-    return spark.createDataFrame([(w,) for w in stopword_list(path)], "word string")
+        return spark.createDataFrame([(w,) for w in text.split()], "word string")
+    words = spark.read.text(path).select(F.explode(F.split("value", r"\s+")).alias("word"))
+    return words.filter("word != ''")

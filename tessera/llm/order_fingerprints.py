@@ -67,15 +67,14 @@ def _range_of_key(bounds: list[int]) -> Column:
                                 lambda b: b <= F.col(KEY)))))[0]
 
 
-def with_next(docs: DataFrame, columns: list[str], range_bytes: int = 32 << 20) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
     """Add ``next_<column>`` from the document with the next smaller key.
 
-    The smallest key is followed by the largest.  Documents are dealt out by ranges of keys
-    with about ``range_bytes`` of text each, and shuffled once; the largest of each range
-    also visits the range above, whose smallest needs it.
+    The smallest key is followed by the largest.  Documents are dealt out by ``ranges`` of
+    keys, several for each shuffle partition so that these come out even, and shuffled once;
+    the largest of each range also visits the range above, whose smallest needs it.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = int(total // range_bytes) + 1
+    ranges = ranges or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = docs.approxQuantile(
         KEY, [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
     place = _range_of_key(sorted({int(b) for b in bounds}))

@@ -35,7 +35,7 @@ def test_edited_texts_and_likeness(spark):
 def test_next_document_over_many_ranges(spark):
     docs = with_keys(spark.createDataFrame(
         [(i * i, f"text {i}") for i in range(300)], "doc_id long, text string"))
-    rows = with_next(docs, ["doc_id"], range_bytes=90).collect()
+    rows = with_next(docs, ["doc_id"], ranges=40).collect()
     assert {r["doc_id"]: r["next_doc_id"] for r in rows} == {
         i * i: (i - 1) ** 2 if i else 299 ** 2 for i in range(300)}
 

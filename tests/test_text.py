@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
 from tessera.functions.text import lines, lines_with_offsets
+from tessera.plans import corpus
 
 
 def docs(spark, rows):
@@ -134,9 +135,10 @@ def test_lines_drop_only_empty_tail(spark):
     assert got == {"f": ["a", ""], "g": [""], "h": ["x"]}
 
 
-def test_cooccurrence_window_is_capped_at_twenty(spark):
-    text = " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
-    d = docs(spark, [("f", text.replace("w", "").replace("0", ""))])
-    capped = ops.cooccurrence(d, "content", 25).agg(F.sum("n")).first()[0]
-    twenty = ops.cooccurrence(d, "content", 20).agg(F.sum("n")).first()[0]
-    assert capped == twenty == sum(40 - k for k in range(1, 20))
+def test_cooccurrence_jobs_cap_the_window_at_twenty(spark, scratch):
+    text = " ".join(f"{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    wide = ops.cooccurrence(docs(spark, [("f", text)]), "content", 25).agg(F.sum("n")).first()[0]
+    assert wide == sum(40 - k for k in range(1, 25))
+    spark.createDataFrame([(text,)], "v string").coalesce(1).write.text(f"{scratch}/in")
+    capped = corpus.word_cooccurrence_job(spark, f"{scratch}/in", f"{scratch}/out", 25)
+    assert capped.agg(F.sum("n")).first()[0] == sum(40 - k for k in range(1, 20))

@@ -48,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
         ("--cols", {"type": int, "default": None}))
     job("distance-join", "x1,y1,x2,y2 lines (input: left points; --right: right points)",
         ("--right", {"required": True}), ("--radius", {"type": float, "default": 1.0}))
+    job("relation-changes", "id<TAB>change<TAB>fields lines (input: older list; --newer: newer)",
+        ("--newer", {"required": True}))
+    job("fill-gaps", "sensor_id,seq,value lines with the missing values interpolated")
     job("wiki-pagerank", "resumable ten-round PageRank; --state keeps the rounds",
         ("--state", {"required": True}))
     job("parse-delimited", "typed Parquet from separated text, bad lines quarantined",
@@ -91,6 +94,10 @@ def main(argv=None) -> None:
         matrices.matrix_multiply_job(spark, i, args.right, o, shape)
     elif c == "distance-join":
         spatial.spatial_distance_join_job(spark, i, args.right, o, args.radius)
+    elif c == "relation-changes":
+        people.relation_changes_job(spark, i, args.newer, o)
+    elif c == "fill-gaps":
+        series.readings_gap_fill_job(spark, i, o)
     elif c == "wiki-pagerank":
         wiki.wiki_pagerank_job(spark, i, args.state, o)
     elif c == "parse-delimited":

@@ -174,3 +174,38 @@ def series_ratio(df: DataFrame, key: str, symbol: str, value: str,
     num = F.coalesce(F.col("__num"), F.lit(0.0))
     den = F.coalesce(F.col("__den"), F.lit(1.0))
     return sides.select(key, F.when(den != 0, num / den).cast("double").alias("ratio"))
+
+
+def relation_changes(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """``key, change, fields``: what became of every key between two lists.
+
+    ``change`` is ``removed``, ``added``, ``same`` or ``changed``.  A key may have several
+    rows; its distinct rows are compared as a set, nulls and NaN being equal to themselves.
+    ``fields`` names the columns of a changed key whose sets of values differ.
+
+    Rows and single values are compared by grouping, never gathered, so a key may have
+    any number of rows.
+    """
+    fields = [c for c in older.columns if c != key]
+    rows = older.withColumn("__new", F.lit(False)).unionByName(
+        newer.select(*older.columns).withColumn("__new", F.lit(True)))
+    types = {f.name: f.dataType for f in older.schema.fields}
+
+    def part(number: int, kept: list[str]) -> Column:
+        return F.struct(F.lit(number).alias("__part"), *[
+            (F.col(c) if c in kept else F.lit(None).cast(types[c])).alias(c) for c in fields])
+    parts = [part(0, fields), *[part(i, [c]) for i, c in enumerate(fields, 1)]]
+    values = (rows.select(key, "__new", F.inline(F.array(*parts)))
+              .groupBy(key, "__part", *fields)
+              .agg(F.bool_or("__new").alias("__in_new"), F.bool_or(~F.col("__new")).alias("__in_old")))
+    one_sided = F.col("__in_new") != F.col("__in_old")
+    differs = [F.bool_or(one_sided & (F.col("__part") == i)).alias(f"__differs_{i}")
+               for i in range(len(parts))]
+    found = values.groupBy(key).agg(F.bool_or("__in_new").alias("__in_new"),
+                                    F.bool_or("__in_old").alias("__in_old"), *differs)
+    change = (F.when(~F.col("__in_new"), "removed").when(~F.col("__in_old"), "added")
+              .when(F.col("__differs_0"), "changed").otherwise("same"))
+    named = F.array_compact(F.array(*[F.when(F.col(f"__differs_{i}"), F.lit(c))
+                                      for i, c in enumerate(fields, 1)]))
+    return found.select(key, change.alias("change"), F.when(change == "changed", named)
+                        .otherwise(F.array().cast("array<string>")).alias("fields"))

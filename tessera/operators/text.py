@@ -199,3 +199,14 @@ def near_duplicates(df: DataFrame, doc: str = "file_name", text: str = "content"
     return (shared.withColumn("jaccard", jac.cast("double"))
             .filter(F.col("jaccard") >= F.lit(threshold))
             .select("file_a", "file_b", "jaccard"))
+
+
+def shared_lines(lines: DataFrame, file: str = "file", line: str = "line") -> DataFrame:
+    """``line, files, n``: lines found in two files or more, with their occurrences.
+
+    Lines are compared exactly; blank ones (spaces and tabs only) are left out.  Counting
+    per (line, file) first keeps a very common line to one row per file.
+    """
+    return (lines.filter(F.col(line).rlike(r"[^ \t]")).groupBy(line, file)
+            .agg(F.count(F.lit(1)).alias("c")).groupBy(F.col(line).alias("line"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("c").alias("n")).filter("files > 1"))

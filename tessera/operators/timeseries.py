@@ -70,3 +70,45 @@ def approx_quantiles(df: DataFrame, value: str, group: str, probabilities,
     out = df.groupBy(group).agg(q.alias("__q"))
     return out.select(group, *[F.col("__q")[i].cast("double").alias(n)
                                for i, n in enumerate(names)])
+
+
+def fill_gaps(df: DataFrame, value: str, position: str, group: str,
+              block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``group, position, value, filled``: missing values on the line between their neighbours.
+
+    A null, NaN or infinite ``value`` is filled from the nearest valid ones before and after
+    it in its group; with one neighbour its value is taken, with none the result is null.
+    Positions are whole numbers, one row each.
+
+    A long series is cut into stretches of ``block`` positions.  Each gets the last valid
+    row before it and the first one after it, so no task needs more than one stretch.
+    """
+    v = F.col(value)
+    valid = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
+    rows = df.select(group, position, value, F.floor(F.col(position) / block).alias("__blk"),
+                     F.when(valid, F.struct(position, value)).alias("__point"))
+
+    def nearest(column: str, window: Window) -> Column:
+        return F.last(column, ignorenulls=True).over(window)
+    ends = rows.groupBy(group, "__blk").agg(F.min("__point").alias("__first"),
+                                            F.max("__point").alias("__last"))
+    order = Window.partitionBy(group)
+    earlier = (Window.unboundedPreceding, -1)
+    # "After" looks back over the descending order, which keeps a running value.
+    ends = ends.select(
+        group, "__blk",
+        nearest("__last", order.orderBy("__blk").rowsBetween(*earlier)).alias("__before"),
+        nearest("__first", order.orderBy(F.desc("__blk")).rowsBetween(*earlier)).alias("__after"))
+    stretch = Window.partitionBy(group, "__blk")
+    before = F.coalesce(nearest("__point", stretch.orderBy(position).rowsBetween(*earlier)),
+                        "__before")
+    after = F.coalesce(nearest("__point", stretch.orderBy(F.desc(position)).rowsBetween(*earlier)),
+                       "__after")
+    found = (rows.join(ends, [group, "__blk"]).withColumn("__b", before).withColumn("__a", after))
+    s0, v0 = F.col("__b")[position], F.col("__b")[value]
+    s1, v1 = F.col("__a")[position], F.col("__a")[value]
+    line = v0 + (v1 - v0) * (F.col(position) - s0) / (s1 - s0)
+    return found.select(group, position,
+                        F.when(F.col("__point").isNotNull(), v)
+                        .otherwise(F.coalesce(line, v0, v1)).alias(value),
+                        F.col("__point").isNull().alias("filled"))

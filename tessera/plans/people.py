@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.operators import relational as rel
 from tessera.session import work_path
 from tessera.sources.tables import read_table
-from tessera.sources.text import format_lines, write_text
+from tessera.sources.text import format_lines, read_delimited, write_lines, write_text
 
 PERSON_COLUMNS = ["id", "name", "age", "weight"]
 
@@ -105,3 +105,42 @@ def export_relation_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def relation_lines(df: DataFrame) -> DataFrame:
     """R's rows as the comma-separated lines the delimited reader parses."""
     return format_lines(df, value=PERSON_COLUMNS, mode="value")
+
+
+def _one_sided_ids(columns: str) -> str:
+    r, s = (f"SELECT {columns} FROM {_rel_sql(name)}" for name in "RS")
+    return f"(SELECT id FROM (({r} EXCEPT {s}) UNION ALL ({s} EXCEPT {r})))"
+
+
+RELATION_CHANGES_SQL = f"""
+WITH ids AS (SELECT id, bool_or(relation = 'R') AS old, bool_or(relation = 'S') AS new
+             FROM people WHERE relation IN ('R', 'S') GROUP BY id),
+c AS (SELECT id, CASE WHEN NOT new THEN 'removed' WHEN NOT old THEN 'added'
+                      WHEN id IN {_one_sided_ids('id, name, age, weight')} THEN 'changed'
+                      ELSE 'same' END AS change FROM ids)
+SELECT id, change, list_filter([
+    CASE WHEN change = 'changed' AND id IN {_one_sided_ids('id, name')} THEN 'name' END,
+    CASE WHEN change = 'changed' AND id IN {_one_sided_ids('id, age')} THEN 'age' END,
+    CASE WHEN change = 'changed' AND id IN {_one_sided_ids('id, weight')} THEN 'weight' END],
+    lambda x: x IS NOT NULL) AS fields
+FROM c
+"""
+
+
+def relation_changes(spark: SparkSession, data_dir: str, older: str = "R",
+                     newer: str = "S") -> DataFrame:
+    """Which ids were added, removed or changed between two relations, and in which fields."""
+    return rel.relation_changes(relation(spark, data_dir, older),
+                                relation(spark, data_dir, newer), "id")
+
+
+def relation_changes_job(spark: SparkSession, older_path: str, newer_path: str,
+                         output_path: str) -> DataFrame:
+    """Compare two lists of ``id,name,age,weight`` lines and write
+    ``id<TAB>change<TAB>field,...`` lines."""
+    schema = "id bigint, name string, age int, weight double"
+    changes = rel.relation_changes(read_delimited(spark, older_path, schema),
+                                   read_delimited(spark, newer_path, schema), "id")
+    write_lines(changes.withColumn("fields", F.array_join("fields", ",")), output_path,
+                ["id", "change", "fields"])
+    return changes

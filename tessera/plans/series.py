@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.logstamp import HEADER_STAMP, MONTHS
 from tessera.operators.ordering import global_row_number
 from tessera.operators.timeseries import (approx_quantiles, day_hour_counts, hourly_counts,
-                                          moving_average)
+                                          fill_gaps, moving_average)
 from tessera.sources.tables import read_table
-from tessera.sources.text import write_lines
+from tessera.sources.text import read_delimited, write_lines
 
 
 def clean_readings(df: DataFrame) -> DataFrame:
@@ -104,3 +104,31 @@ SELECT day, hour::INTEGER AS hour, count(*)::BIGINT AS n FROM s WHERE day IS NOT
 def log_entries_by_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log entries per calendar day and hour."""
     return day_hour_counts(read_table(spark, data_dir, "web_log"), "line")
+
+
+READINGS_GAP_FILL_SQL = """
+WITH r AS (SELECT sensor_id, seq, any_value(value) AS value FROM readings GROUP BY 1, 2),
+p AS (SELECT *, CASE WHEN isfinite(value) THEN {'s': seq, 'v': value} END AS point FROM r),
+n AS (SELECT *, last_value(point IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b,
+             first_value(point IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY seq
+                ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS a FROM p)
+SELECT sensor_id, seq, CASE WHEN point IS NOT NULL THEN value
+           ELSE coalesce(b.v + (a.v - b.v) * (seq - b.s) / (a.s - b.s), b.v, a.v) END AS value,
+       point IS NULL AS filled
+FROM n
+"""
+
+
+def readings_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, the missing values interpolated between the sensor's valid neighbours."""
+    rows = read_table(spark, data_dir, "readings").dropDuplicates(["sensor_id", "seq"])
+    return fill_gaps(rows, "value", "seq", "sensor_id")
+
+
+def readings_gap_fill_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Fill the gaps of ``sensor_id,seq,value`` lines and write them in the same form."""
+    rows = read_delimited(spark, input_path, "sensor_id bigint, seq bigint, value double")
+    filled = fill_gaps(rows.dropDuplicates(["sensor_id", "seq"]), "value", "seq", "sensor_id")
+    write_lines(filled, output_path, ["sensor_id", "seq", "value"], sep=",")
+    return filled

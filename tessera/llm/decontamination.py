@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, case and
 punctuation go.  Windows of template words are hashed and joined with those of the
-benchmark.  Where windows of one question line up in a document, the words behind the
+benchmark, and so are windows with the names left in, as text in capitals or in small
+letters does not show its names.  Where windows of one question line up in a document, the words behind the
 placeholders must match one to one: a question about "Ann and Bob" may come back about
 "Eve and Dan", but not about "Eve and Eve".
 """
@@ -26,34 +27,51 @@ def _words(text: Column) -> Column:
 
 
 def plain_words(text: str) -> Column:
-    """The words themselves, in step with ``template_words``."""
+    """The words themselves, in step with ``marked_words``."""
     return _words(F.coalesce(text, F.lit("")))
 
 
-def template_words(text: str) -> Column:
-    """A text's words with placeholders.  A capital after a word in small letters starts a
-    name; a unit follows a number."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")),
-                             r"\p{Lu}(?<=[\p{Ll},;]\s{1,3}.)[\p{L}\p{M}]*+", NAME)
-    plain = F.regexp_replace(F.lower(named), r"[^\p{L}\p{N}\s]+", "")
+def marked_words(text: str) -> Column:
+    """A text's words with placeholders for numbers and units, and ``NAME`` before each name.
+    A capital after a word in small letters starts a name; a unit follows a number."""
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")),
+                              r"\p{Lu}(?<=[\p{Ll},;]\s{1,3}.)", f"{NAME}$0")
+    plain = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\s]+", "")
     numbered = F.regexp_replace(F.regexp_replace(plain, "[0-9]+", NUMBER), r"\s+", " ")
     return F.split(F.trim(F.regexp_replace(
-        numbered, rf"(?<=0 ?)(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT)), " ")
+        numbered, rf"(?<=0 ?){NAME}?(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT)), " ")
 
 
-def _windows(words: str, width: int) -> Column:
+def _hashes(words: str, width: int) -> Column:
     """The hash of every run of ``width`` words."""
     last = F.greatest(F.size(words) - width + 1, F.lit(0))
     return F.transform(F.slice(words, 1, last), lambda word, i: F.xxhash64(
         word, *[F.get(words, i + k) for k in range(1, width)]))
 
 
+def _windows(texts: DataFrame, width: int, *kept: str) -> DataFrame:
+    """``kept, at, hash`` for every run of ``width`` words in ``marked``.
+
+    Where names are marked depends on the letter case around them, so a run with names has
+    two hashes: with the names themselves and with placeholders in their stead.
+    """
+    hashed = (texts.select(
+        *kept, F.transform("marked", lambda w: F.xxhash64(F.ltrim(w, F.lit(NAME)))).alias("as_is"),
+        F.transform("marked", lambda w: F.xxhash64(
+            F.when(w.startswith(NAME), NAME).otherwise(w))).alias("template"))
+        .select(*kept, _hashes("as_is", width).alias("as_is"),
+                _hashes("template", width).alias("template")))
+    both = F.concat("as_is", F.transform("template", lambda h, i: F.nullif(h, F.get("as_is", i))))
+    return (hashed.select(*kept, F.size("as_is").alias("n"), F.posexplode(both).alias("at", "hash"))
+            .filter("hash IS NOT NULL").select(*kept, (F.col("at") % F.col("n")).alias("at"), "hash"))
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
                          share: float = 0.5, doc_id: str = "doc_id", text: str = "text",
                          item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``doc_id, item_id, windows, share, reworded``: benchmark items found in documents.
 
-    An item is found where at least ``share`` of its template windows of ``width`` words
+    An item is found where at least ``share`` of its windows of ``width`` words, in any case,
     stand in the document at the same distances as in the item, with consistent words
     behind the placeholders.  ``reworded`` counts placeholders that hold another word than
     in the item, so it is 0 for plain copies.  One row for each pair, for its best place.
@@ -66,28 +84,25 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     items = (benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item_text"))
              .dropna().distinct())
     listed = save(items.select("item_id", plain_words("item_text").alias("item_words"),
-                               template_words("item_text").alias("template"))
-                  .withColumn("hashes", _windows("template", width))
-                  .filter(F.size("hashes") > 0), "benchmark")
-    places = listed.select("item_id", F.posexplode("hashes").alias("item_at", "hash"))
+                               marked_words("item_text").alias("marked"))
+                  .withColumn("of", F.size("marked") - width + 1).filter("of > 0"), "benchmark")
+    places = _windows(listed, width, "item_id").withColumnRenamed("at", "item_at")
     wanted = places.select("hash").distinct()
     if wanted.count() <= _BROADCAST:
         wanted = F.broadcast(wanted)
-    hashed = docs.select(KEY, template_words("text").alias("template")).select(
-        KEY, F.posexplode(_windows("template", width)).alias("at", "hash"))
+    hashed = _windows(docs.select(KEY, marked_words("text").alias("marked")), width, KEY)
     hits = save(hashed.join(wanted, "hash", "left_semi"), "window-hits")
     lined_up = (hits.join(places, "hash")
                 .groupBy(KEY, "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.count(F.lit(1)).alias("windows"), F.collect_list("item_at").alias("found"))
-                .join(listed.select("item_id", "item_words", "template", F.size("hashes")
-                                    .alias("of")), "item_id")
+                .agg(F.collect_set("item_at").alias("found"))
+                .withColumn("windows", F.size("found")).join(listed, "item_id")
                 .filter(F.col("windows") >= F.col("of") * share))
     found = save(lined_up, "lined-up")
     texts = docs.join(found.select(KEY).distinct(), KEY, "left_semi").select(
         KEY, "doc_id", plain_words("text").alias("words"))
     pairs = F.transform(
-        F.filter(F.sequence(F.lit(0), F.size("template") - 1), lambda i: F.get(
-            "template", i).rlike(f"[{NUMBER}{NAME}{UNIT}]") & F.exists(
+        F.filter(F.sequence(F.lit(0), F.size("marked") - 1), lambda i: F.get(
+            "marked", i).rlike(f"[{NUMBER}{NAME}{UNIT}]") & F.exists(
             "found", lambda at: (at <= i) & (i < at + width))),
         lambda i: F.struct(F.get("item_words", i).alias("a"),
                            F.get("words", i + F.col("shift")).alias("b")))

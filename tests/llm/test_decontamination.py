@@ -18,7 +18,18 @@ def test_copies_and_new_parameters(spark):
     found = {r["doc_id"]: (r["item_id"], r["reworded"])
              for r in find_benchmark_leaks(docs, items).collect()}
     assert found.pop(9)[0] == 10
-    assert found == {1: (10, 0), 3: (10, 3)}
+    # More than half of the second text's windows hold neither name and are plain copies.
+    assert found == {1: (10, 0), 2: (10, 0), 3: (10, 3)}
+
+
+def test_letter_case_does_not_matter(spark):
+    forms = [ITEM.upper(), ITEM.lower(), ITEM.title(), ITEM.upper().replace("120", "87")]
+    docs = spark.createDataFrame([(i, FILL + form) for i, form in enumerate(forms)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    found = {r["doc_id"]: (r["share"], r["reworded"])
+             for r in find_benchmark_leaks(docs, items).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (1, 0), 3: (1, 1)}
 
 
 def test_odd_rows(spark):

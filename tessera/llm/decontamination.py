@@ -3,9 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders, case and
 punctuation go.  Windows of template words are hashed and joined with those of the
 benchmark, and so are windows with the names left in, as text in capitals or in small
-letters does not show its names.  Where windows of one question line up in a document, the words behind the
-placeholders must match one to one: a question about "Ann and Bob" may come back about
-"Eve and Dan", but not about "Eve and Eve".
+letters does not show its names.  Where windows of one question line up in a document, names
+must match one to one: a question about "Ann and Bob" may come back about "Eve and Dan".
+Windows around a name that breaks this do not count; the others do.  Numbers and units may
+change freely, since one number can play two roles.
 """
 
 from __future__ import annotations
@@ -66,15 +67,42 @@ def _windows(texts: DataFrame, width: int, *kept: str) -> DataFrame:
             .filter("hash IS NOT NULL").select(*kept, (F.col("at") % F.col("n")).alias("at"), "hash"))
 
 
+def _agreeing(compared: DataFrame) -> DataFrame:
+    """Leave in ``matches`` the windows whose names match those of the item one to one.
+
+    Of two pairs of names that contradict each other, an unchanged name wins, then the pair
+    that more windows hold.  A window of placeholders alone tells little about a question,
+    so there numbers and units must match one to one as well.
+    """
+    names = F.transform(F.filter(F.flatten("matches.words"), lambda w: w["kind"].startswith(NAME)),
+                        lambda w: F.struct(w["a"].alias("a"), w["b"].alias("b")))
+    ranked = F.transform(F.array_distinct("names"), lambda p: F.struct(
+        (p["a"] == p["b"]).alias("same"), F.size(F.filter("names", lambda q: q == p)).alias("n"),
+        p["a"].alias("a"), p["b"].alias("b")))
+    beaten = F.filter("ranked", lambda p: ~p["same"] & F.exists(
+        "ranked", lambda q: ((q["a"] == p["a"]) != (q["b"] == p["b"])) & (q > p)))
+
+    def counts(match: Column) -> Column:
+        words = match["words"]
+        pairs = F.size(F.array_distinct(F.transform(words, lambda w: F.struct(w["a"], w["b"]))))
+        one_to_one = (pairs == F.size(F.array_distinct(words["a"]))) & (
+            pairs == F.size(F.array_distinct(words["b"])))
+        told = F.exists(words, lambda w: ~w["kind"].rlike(f"[{NUMBER}{NAME}{UNIT}]"))
+        return (told | one_to_one) & ~F.exists(words, lambda w: F.exists(
+            "beaten", lambda p: (p["a"] == w["a"]) & (p["b"] == w["b"])))
+    return (compared.withColumn("names", names).withColumn("ranked", ranked)
+            .withColumn("beaten", beaten).withColumn("matches", F.filter("matches", counts)))
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
                          share: float = 0.5, doc_id: str = "doc_id", text: str = "text",
                          item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``doc_id, item_id, windows, share, reworded``: benchmark items found in documents.
 
     An item is found where at least ``share`` of its windows of ``width`` words, in any case,
-    stand in the document at the same distances as in the item, with consistent words
-    behind the placeholders.  ``reworded`` counts placeholders that hold another word than
-    in the item, so it is 0 for plain copies.  One row for each pair, for its best place.
+    stand in the document at the same distances as in the item, with consistent names.
+    ``reworded`` counts the different changes of names, numbers and units in these windows,
+    so it is 0 for plain copies.  One row for each pair, for its best place.
 
     Items with fewer than ``width`` words, null or empty texts and null item ids are never
     found.  Rows that repeat a document id, or have none, are documents of their own and
@@ -100,17 +128,19 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     found = save(lined_up, "lined-up")
     texts = docs.join(found.select(KEY).distinct(), KEY, "left_semi").select(
         KEY, "doc_id", plain_words("text").alias("words"))
-    pairs = F.transform(
-        F.filter(F.sequence(F.lit(0), F.size("marked") - 1), lambda i: F.get(
-            "marked", i).rlike(f"[{NUMBER}{NAME}{UNIT}]") & F.exists(
-            "found", lambda at: (at <= i) & (i < at + width))),
-        lambda i: F.struct(F.get("item_words", i).alias("a"),
-                           F.get("words", i + F.col("shift")).alias("b")))
-    compared = found.join(texts, KEY).withColumn("pairs", F.array_distinct(pairs)).filter(
-        (F.size("pairs") == F.size(F.array_distinct("pairs.a")))
-        & (F.size("pairs") == F.size(F.array_distinct("pairs.b"))))
-    best = F.struct("windows", F.size(F.filter("pairs", lambda p: p["a"] != p["b"])).alias(
-        "reworded"), "of")
-    return (compared.groupBy(KEY, "doc_id", "item_id").agg(F.max(best).alias("best"))
+    compared = _agreeing(found.join(texts, KEY).withColumn("matches", F.transform(
+        "found", lambda item_at: F.struct(item_at.alias("item_at"), F.transform(
+            F.sequence(F.lit(0), F.lit(width - 1)), lambda k: F.struct(
+                F.get("marked", item_at + k).alias("kind"),
+                F.get("item_words", item_at + k).alias("a"),
+                F.get("words", item_at + F.col("shift") + k).alias("b"))).alias("words")))))
+    changed = F.array_distinct(F.transform(
+        F.filter(F.flatten("matches.words"), lambda w: w["a"] != w["b"]),
+        lambda w: F.struct(w["a"], w["b"])))
+    best = F.struct("windows", (-F.size(changed)).alias("kept"), "of")
+    return (compared.withColumn("windows", F.size(F.array_distinct("matches.item_at")))
+            .filter(F.col("windows") >= F.col("of") * share)
+            .groupBy(KEY, "doc_id", "item_id").agg(F.max(best).alias("best"))
             .select("doc_id", "item_id", "best.windows",
-                    (F.col("best.windows") / F.col("best.of")).alias("share"), "best.reworded"))
+                    (F.col("best.windows") / F.col("best.of")).alias("share"),
+                    (-F.col("best.kept")).alias("reworded")))

@@ -19,7 +19,8 @@ def test_copies_and_new_parameters(spark):
              for r in find_benchmark_leaks(docs, items).collect()}
     assert found.pop(9)[0] == 10
     # More than half of the second text's windows hold neither name and are plain copies.
-    assert found == {1: (10, 0), 2: (10, 0), 3: (10, 3)}
+    # In the fourth, the windows without Boris are plain copies.
+    assert found == {1: (10, 0), 2: (10, 0), 3: (10, 3), 4: (10, 0)}
 
 
 def test_letter_case_does_not_matter(spark):
@@ -38,3 +39,16 @@ def test_odd_rows(spark):
     assert find_benchmark_leaks(docs, items).count() == 3
     assert find_benchmark_leaks(docs.limit(0), items).count() == 0
     assert find_benchmark_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_numbers_change_freely_and_names_one_to_one(spark):
+    item = ("At 9 the baker Olga sells 12 rolls to Emil and for 9 minutes she waits until Nina "
+            "buys 30 rolls from the baker Olga")
+    roles = item.replace("At 9", "At 7").replace("for 9", "for 12").replace("30", "12")
+    renamed = roles.replace("Olga", "Rosa").replace("Emil", "Karl").replace("Nina", "Vera")
+    merged = item.replace("Olga", "Rosa").replace("Emil", "Rosa").replace("Nina", "Rosa")
+    docs = spark.createDataFrame([(1, roles), (2, renamed), (3, merged)], "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = {r["doc_id"]: (r["share"], r["reworded"])
+             for r in find_benchmark_leaks(docs, items).collect()}
+    assert found == {1: (1, 3), 2: (1, 6)}

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.decontamination import find_benchmark_leaks
-from tessera.llm.documents import save
+from tessera.llm.documents import KEY, save, with_keys
 from tessera.llm.near_dedup import near_duplicate_groups
 from tessera.llm.packing import pack_documents
 from tessera.llm.personal_data import find_personal_data, mask
@@ -20,6 +20,11 @@ from tessera.llm.queries import QUALITY_THRESHOLD, default_tokenizer, quality_we
 from tessera.sources.tables import read_table
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, as ids may be repeated or missing."""
+    return with_keys(docs, **{c: F.col(c) for c in docs.columns if c not in ("doc_id", "text")})
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality model accepts."""
     scored = score_quality(docs, quality_weights(spark, sf_dir), name="quality_score")
@@ -28,14 +33,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, 0.8)."""
-    dropped = near_duplicate_groups(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_keys(docs)
+    dropped = near_duplicate_groups(rows, doc_id=KEY).filter("NOT kept").select(
+        F.col("doc_id").alias(KEY))
+    return rows.join(dropped, KEY, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark question."""
-    leaks = find_benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_keys(docs)
+    leaks = find_benchmark_leaks(rows, read_table(spark, sf_dir, "benchmark"), doc_id=KEY)
+    leaking = leaks.select(F.col("doc_id").alias(KEY)).distinct()
+    return rows.join(leaking, KEY, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders, case and
 punctuation go.  Windows of template words are hashed and joined with those of the
 benchmark, and so are windows with the names left in, as text in capitals or in small
-letters does not show its names.  Where windows of one question line up in a document, names
+letters does not show its names.  Windows of one question count together where they stand
+close to each other in a document, so words may have come in or gone between them.  Names
 must match one to one: a question about "Ann and Bob" may come back about "Eve and Dan".
 Windows around a name that breaks this do not count; the others do.  Numbers and units may
 change freely, since one number can play two roles.
@@ -43,11 +44,9 @@ def marked_words(text: str) -> Column:
         numbered, rf"(?<=0 ?){NAME}?(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT)), " ")
 
 
-def _hashes(words: str, width: int) -> Column:
-    """The hash of every run of ``width`` words."""
-    last = F.greatest(F.size(words) - width + 1, F.lit(0))
-    return F.transform(F.slice(words, 1, last), lambda word, i: F.xxhash64(
-        word, *[F.get(words, i + k) for k in range(1, width)]))
+def _joined(hashes: str, step: int) -> Column:
+    """Each hash together with the one ``step`` places on."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
 
 
 def _windows(texts: DataFrame, width: int, *kept: str) -> DataFrame:
@@ -56,12 +55,17 @@ def _windows(texts: DataFrame, width: int, *kept: str) -> DataFrame:
     Where names are marked depends on the letter case around them, so a run with names has
     two hashes: with the names themselves and with placeholders in their stead.
     """
-    hashed = (texts.select(
+    hashed = texts.select(
         *kept, F.transform("marked", lambda w: F.xxhash64(F.ltrim(w, F.lit(NAME)))).alias("as_is"),
         F.transform("marked", lambda w: F.xxhash64(
             F.when(w.startswith(NAME), NAME).otherwise(w))).alias("template"))
-        .select(*kept, _hashes("as_is", width).alias("as_is"),
-                _hashes("template", width).alias("template")))
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        hashed = hashed.select(*kept, *[_joined(c, step).alias(c) for c in ("as_is", "template")])
+        done += step
+    full = F.greatest(F.size("as_is") - width + 1, F.lit(0))
+    hashed = hashed.select(*kept, *[F.slice(c, 1, full).alias(c) for c in ("as_is", "template")])
     both = F.concat("as_is", F.transform("template", lambda h, i: F.nullif(h, F.get("as_is", i))))
     return (hashed.select(*kept, F.size("as_is").alias("n"), F.posexplode(both).alias("at", "hash"))
             .filter("hash IS NOT NULL").select(*kept, (F.col("at") % F.col("n")).alias("at"), "hash"))
@@ -82,16 +86,19 @@ def _agreeing(compared: DataFrame) -> DataFrame:
     beaten = F.filter("ranked", lambda p: ~p["same"] & F.exists(
         "ranked", lambda q: ((q["a"] == p["a"]) != (q["b"] == p["b"])) & (q > p)))
 
-    def counts(match: Column) -> Column:
+    def counts(match: Column, beaten: Column) -> Column:
         words = match["words"]
         pairs = F.size(F.array_distinct(F.transform(words, lambda w: F.struct(w["a"], w["b"]))))
         one_to_one = (pairs == F.size(F.array_distinct(words["a"]))) & (
             pairs == F.size(F.array_distinct(words["b"])))
         told = F.exists(words, lambda w: ~w["kind"].rlike(f"[{NUMBER}{NAME}{UNIT}]"))
         return (told | one_to_one) & ~F.exists(words, lambda w: F.exists(
-            "beaten", lambda p: (p["a"] == w["a"]) & (p["b"] == w["b"])))
+            beaten, lambda p: (p["a"] == w["a"]) & (p["b"] == w["b"])))
+    # Bound by an outer lambda, the beaten pairs are worked out once, not for every word.
+    agreeing = F.transform(F.array(beaten), lambda pairs: F.filter(
+        "matches", lambda match: counts(match, pairs)))[0]
     return (compared.withColumn("names", names).withColumn("ranked", ranked)
-            .withColumn("beaten", beaten).withColumn("matches", F.filter("matches", counts)))
+            .withColumn("matches", agreeing))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
@@ -100,7 +107,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     """``doc_id, item_id, windows, share, reworded``: benchmark items found in documents.
 
     An item is found where at least ``share`` of its windows of ``width`` words, in any case,
-    stand in the document at the same distances as in the item, with consistent names.
+    stand in one place of the document, with consistent names.  Words added or removed
+    between them may make up half the item's length.
     ``reworded`` counts the different changes of names, numbers and units in these windows,
     so it is 0 for plain copies.  One row for each pair, for its best place.
 
@@ -114,33 +122,39 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     listed = save(items.select("item_id", plain_words("item_text").alias("item_words"),
                                marked_words("item_text").alias("marked"))
                   .withColumn("of", F.size("marked") - width + 1).filter("of > 0"), "benchmark")
-    places = _windows(listed, width, "item_id").withColumnRenamed("at", "item_at")
+    places = _windows(listed, width, "item_id", "of").withColumnRenamed("at", "item_at")
     wanted = places.select("hash").distinct()
     if wanted.count() <= _BROADCAST:
         wanted = F.broadcast(wanted)
     hashed = _windows(docs.select(KEY, marked_words("text").alias("marked")), width, KEY)
     hits = save(hashed.join(wanted, "hash", "left_semi"), "window-hits")
+    # How far a window has moved falls into one of two overlapping rows of ranges, so moves
+    # that differ by up to half an item's length share a range in one of them.
+    reach = F.greatest("of", F.lit(width))
+    moved = F.col("at") - F.col("item_at")
+    ranges = F.array(2 * F.floor(moved / reach), 2 * F.floor(moved / reach + 0.5) + 1)
     lined_up = (hits.join(places, "hash")
-                .groupBy(KEY, "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.collect_set("item_at").alias("found"))
-                .withColumn("windows", F.size("found")).join(listed, "item_id")
-                .filter(F.col("windows") >= F.col("of") * share))
+                .select(KEY, "item_id", "item_at", "at", F.explode(ranges).alias("range"))
+                .groupBy(KEY, "item_id", "range")
+                .agg(F.collect_set(F.struct("item_at", "at")).alias("found"))
+                .join(listed, "item_id")
+                .filter(F.size(F.array_distinct("found.item_at")) >= F.col("of") * share))
     found = save(lined_up, "lined-up")
     texts = docs.join(found.select(KEY).distinct(), KEY, "left_semi").select(
         KEY, "doc_id", plain_words("text").alias("words"))
     compared = _agreeing(found.join(texts, KEY).withColumn("matches", F.transform(
-        "found", lambda item_at: F.struct(item_at.alias("item_at"), F.transform(
+        "found", lambda f: F.struct(f["item_at"].alias("item_at"), F.transform(
             F.sequence(F.lit(0), F.lit(width - 1)), lambda k: F.struct(
-                F.get("marked", item_at + k).alias("kind"),
-                F.get("item_words", item_at + k).alias("a"),
-                F.get("words", item_at + F.col("shift") + k).alias("b"))).alias("words")))))
+                F.get("marked", f["item_at"] + k).alias("kind"),
+                F.get("item_words", f["item_at"] + k).alias("a"),
+                F.get("words", f["at"] + k).alias("b"))).alias("words")))))
     changed = F.array_distinct(F.transform(
         F.filter(F.flatten("matches.words"), lambda w: w["a"] != w["b"]),
         lambda w: F.struct(w["a"], w["b"])))
-    best = F.struct("windows", (-F.size(changed)).alias("kept"), "of")
+    best = F.struct("windows", (-F.size(changed)).alias("fewest"), "of")
     return (compared.withColumn("windows", F.size(F.array_distinct("matches.item_at")))
             .filter(F.col("windows") >= F.col("of") * share)
             .groupBy(KEY, "doc_id", "item_id").agg(F.max(best).alias("best"))
             .select("doc_id", "item_id", "best.windows",
                     (F.col("best.windows") / F.col("best.of")).alias("share"),
-                    (-F.col("best.kept")).alias("reworded")))
+                    (-F.col("best.fewest")).alias("reworded")))

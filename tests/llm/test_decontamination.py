@@ -52,3 +52,14 @@ def test_numbers_change_freely_and_names_one_to_one(spark):
     found = {r["doc_id"]: (r["share"], r["reworded"])
              for r in find_benchmark_leaks(docs, items).collect()}
     assert found == {1: (1, 3), 2: (1, 6)}
+
+
+def test_words_added_or_removed(spark):
+    texts = [ITEM.replace("who walks", "who slowly walks"), ITEM.replace("Boris, who ", ""),
+             ITEM.replace("5 km.", "5 km. It is a fine day and nobody is in a hurry."),
+             ITEM[:60] + FILL * 3 + ITEM[60:110]]
+    docs = spark.createDataFrame([(i, FILL + text + FILL) for i, text in enumerate(texts)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    found = {r["doc_id"]: r["reworded"] for r in find_benchmark_leaks(docs, items).collect()}
+    assert found == {0: 0, 1: 0, 2: 0}

@@ -18,8 +18,11 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.passage_dedup import remove_repeated_passages
 from tessera.llm.personal_data import FORMS, find_personal_data
 from tessera.llm.quality import score_quality, train_quality
+from tessera.llm.target_sampling import sample_like_target
 from tessera.llm.token_lengths import token_length_histogram
 from tessera.llm.token_records import index_token_records, token_positions, write_token_records
+from tessera.llm.vector_codes import books_digest, compress_vectors, with_label_errors
+from tessera.llm.word_pieces import decode_documents, encode_documents
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 
@@ -32,6 +35,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_tokenizer() -> str:
+    """The vocabulary with word ends in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _digest(text: str | Column) -> Column:
     return F.sha2(F.col(text).cast("binary") if isinstance(text, str) else text, 256)
 
@@ -117,3 +125,26 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return edit_fingerprints(read_table(spark, folder, "documents")).select(
         "doc_id", "n_chars", _digest("edited_text").alias("edited_sha256"), "fingerprint",
         "edited_fingerprint", "near_edited", "near_next")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn to read like the benchmark's texts."""
+    return sample_like_target(read_table(spark, folder, "documents"),
+                              read_table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def word_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word-piece ids and the text decoded from them, as digests."""
+    encoded = encode_documents(read_table(spark, folder, "documents"), word_tokenizer())
+    return decode_documents(encoded, word_tokenizer()).select(
+        "doc_id", "n_tokens", _digest("ids").alias("ids_sha256"),
+        _digest("decoded").alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four-byte code, its error, and the error of its label."""
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    return with_label_errors(coded).select(
+        "vec_id", F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+        .alias("code"), "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))

@@ -65,9 +65,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find the words of each row: their start and end bytes, and each row's first word."""
-    inside = ~_IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, separates: np.ndarray = _IS_SPACE
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the words of each row: their start and end bytes, and each row's first word.
+
+    ``separates`` tells for each of the 256 bytes whether it ends a word.
+    """
+    inside = ~separates[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < offsets[1:]]

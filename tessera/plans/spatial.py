@@ -7,11 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera import fs
-from tessera.operators import spatial
+from tessera.operators import nearest, spatial
 from tessera.operators.bloom import load_bloom, save_bloom
 from tessera.session import work_path
 from tessera.sources.tables import read_table
-from tessera.sources.text import write_lines
+from tessera.sources.text import read_delimited, write_lines, write_text
 
 NUM_BITS = 150_000
 NUM_HASHES = 2
@@ -78,3 +78,29 @@ def neighbour_counts(spark: SparkSession, data_dir: str, radius: float = 1.0) ->
     """For every usable FOO point, the BAR points within the radius."""
     left, right = sides(spark, data_dir)
     return spatial.neighbour_counts(left, right, radius)
+
+
+_FINITE_SIDE = _SIDE + " AND isfinite(x) AND isfinite(y)"
+NEAREST_POINTS_SQL = f"""
+WITH l AS ({_FINITE_SIDE.format('FOO')}), r AS ({_FINITE_SIDE.format('BAR')}),
+d AS (SELECT l.point_id AS left_id, r.point_id AS right_id,
+             (l.x - r.x) * (l.x - r.x) + (l.y - r.y) * (l.y - r.y) AS squared
+      FROM l LEFT JOIN r ON true)
+SELECT left_id, right_id, sqrt(squared) AS distance FROM d
+QUALIFY row_number() OVER (PARTITION BY left_id ORDER BY squared, right_id) = 1
+"""
+
+
+def nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every FOO point the nearest BAR point, however far away."""
+    left, right = sides(spark, data_dir)
+    return nearest.nearest_points(left, right)
+
+
+def nearest_points_job(spark: SparkSession, left_path: str, right_path: str,
+                       output_path: str) -> None:
+    """Read two point sets as ``id,x,y`` lines and write ``id<TAB>nearest id,distance``."""
+    schema = "point_id bigint, x double, y double"
+    found = nearest.nearest_points(read_delimited(spark, left_path, schema),
+                                   read_delimited(spark, right_path, schema))
+    write_text(found, output_path, key="left_id", value=["right_id", "distance"])

@@ -43,8 +43,13 @@ def last_round(spark: SparkSession, state_dir: str) -> int | None:
     return max(done) if done else None
 
 
+def round_path(spark: SparkSession, state_dir: str, k: int) -> str:
+    """The folder of a round's committed write."""
+    return _committed_rounds(spark, state_dir)[k]
+
+
 def read_round(spark: SparkSession, state_dir: str, k: int) -> DataFrame:
-    return spark.read.parquet(_committed_rounds(spark, state_dir)[k])
+    return spark.read.parquet(round_path(spark, state_dir, k))
 
 
 def save_round(df: DataFrame, state_dir: str, k: int) -> DataFrame:

@@ -7,9 +7,11 @@ from the written rows rather than from the sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
-from tessera.session import checkpoint_root
+from pyspark.sql import Column, DataFrame, Observation
+
+from tessera.session import checkpoint_root, work_path
 
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -39,3 +41,13 @@ def cut_lineage(df: DataFrame, label: str = "", keep_partitioning: bool = False)
             spark.conf.set(_ADAPTIVE, adaptive)
         if label:
             sc.setJobDescription(None)
+
+
+def save_measured(df: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Write ``df`` to a new folder on shared storage, read it back, and return it with the
+    aggregate ``measures`` taken while writing, so that a round of a loop is a single job."""
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    observed = Observation(f"{label}-{uuid.uuid4().hex[:8]}")
+    df.observe(observed, *(c.alias(name) for name, c in measures.items())).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observed.get

@@ -13,6 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.operators.recommend import top_unseen
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
@@ -112,3 +113,10 @@ def patent_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.transform(data)
     return scored.select("patent", "cat", F.col("prediction").cast("int").alias("prediction"),
                          "held_out")
+
+
+def rating_user_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each user's ten films to see next: the highest predictions among unrated films."""
+    return top_unseen(read_table(spark, data_dir, "film_ratings"), "user_id", "movie_id",
+                      "rating", k).select(F.col("user").alias("user_id"), "position",
+                                          F.col("item").alias("movie_id"), "predicted")

@@ -256,15 +256,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
              damping: float = 0.85, nodes: DataFrame | None = None,
              state_dir: str | None = None, tolerance: float | None = None,
              payload: DataFrame | None = None, rounds_per_save: int = 1,
-             hot_fan_out: int = 1_000_000) -> DataFrame:
+             hot_fan_out: int = 1_000_000, saved_as: str = "node") -> DataFrame:
     """``node, rank`` after ``iterations`` rounds from rank 1.0.
 
     ``nodes`` defaults to every source and target.  With ``tolerance`` the rounds stop
     once no rank changes by more than it in a saved round.  Every ``rounds_per_save``-th
-    round is saved under ``state_dir`` (with ``payload`` columns joined on ``node``
-    when given) and a restarted run resumes from the last saved round.  The rounds
-    between two saves run as one Spark job, and the largest change of the saved round
-    is observed while it is written.
+    round is saved under ``state_dir``, with ``payload`` columns joined on ``node`` when
+    given and the node under the name ``saved_as``, and a restarted run resumes from the last
+    saved round.  The rounds between two saves run as one Spark job, and the largest change
+    of the saved round is observed while it is written.
     """
     spark = edges.sparkSession
     state_dir = state_dir or work_path(spark, "pagerank")
@@ -273,16 +273,19 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
                  .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
     wedges, salts = weighted_out_edges(edges, src, dst, hot_fan_out=hot_fan_out)
 
+    def saved(round_: DataFrame) -> DataFrame:
+        return round_.select(F.col(saved_as).alias("node"), "rank")
+
     def persist(ranks: DataFrame, k: int) -> DataFrame:
         out = ranks if payload is None else ranks.join(payload, "node", "left")
-        return save_round(out, state_dir, k).select("node", "rank")
+        return saved(save_round(out.withColumnRenamed("node", saved_as), state_dir, k))
 
     k = last_round(spark, state_dir)
     if k is None:
         k = 0
         ranks = persist(nodes.select("node", F.lit(1.0).alias("rank")), 0)
     else:
-        ranks = read_round(spark, state_dir, k).select("node", "rank")
+        ranks = saved(read_round(spark, state_dir, k))
     while k < iterations:
         step = max(1, min(rounds_per_save, iterations - k))
         current = ranks

@@ -61,3 +61,10 @@ def graph_nodes(graph: DataFrame) -> DataFrame:
     linked = graph.filter(F.size("links") > 0).select(F.col("page").alias("node"))
     targets = graph_edges(graph).select(F.col("dst").alias("node"))
     return linked.unionByName(targets).distinct()
+
+
+def listed_links(graph: DataFrame) -> DataFrame:
+    """``node, links`` of every node, with an empty list for targets that are not pages."""
+    return graph_nodes(graph).join(graph.select(F.col("page").alias("node"), "links"), "node",
+                                   "left").select("node", F.coalesce("links", _empty_links())
+                                                  .alias("links"))

@@ -210,3 +210,28 @@ def shared_lines(lines: DataFrame, file: str = "file", line: str = "line") -> Da
     return (lines.filter(F.col(line).rlike(r"[^ \t]")).groupBy(line, file)
             .agg(F.count(F.lit(1)).alias("c")).groupBy(F.col(line).alias("line"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("c").alias("n")).filter("files > 1"))
+
+
+def ranked_index(docs: DataFrame, ranks: DataFrame, stopwords: DataFrame, k: int = 10,
+                 doc: str = "page", text: str = "text", rank: str = "rank",
+                 unranked: float = 0.0) -> DataFrame:
+    """``term, position, <doc>, rank``: for each ``word`` token the first ``k`` documents that
+    hold it, by descending rank and then ascending name.
+
+    Rows of ``docs`` with one name are one document.  ``ranks`` holds a rank for a name, others
+    have rank ``unranked``.  Every task keeps ``k`` documents of a term before the shuffle, so
+    none meets all documents of a common word.
+    """
+    rows = docs.groupBy(doc).agg(F.count(F.lit(1)).alias("__rows"))
+    named = (rows.join(ranks.select(doc, F.col(rank).alias("rank")), doc, "left")
+             .select(doc, F.coalesce("rank", F.lit(unranked)).alias("rank"), "__rows"))
+    held = (docs.select(doc, F.array_distinct(tokens(text, "word")).alias("terms"))
+            .join(named, doc).select(doc, "rank", "__rows", F.explode("terms").alias("term")))
+    # Only documents of several rows can hold a term twice.
+    single = held.filter("__rows = 1").drop("__rows")
+    merged = held.filter("__rows > 1").drop("__rows").distinct()
+    kept = single.unionByName(merged).join(
+        F.broadcast(stopwords.select(F.col("word").alias("term"))), "term", "left_anti")
+    order = Window.partitionBy("term").orderBy(F.col("rank").desc(), doc)
+    return kept.withColumn("position", F.row_number().over(order)).filter(
+        F.col("position") <= k).select("term", "position", doc, "rank")

@@ -8,12 +8,15 @@ from tessera import fs
 from tessera.functions.wiki import (BODY_ESCAPED, BODY_PLAIN, LINK_CANDIDATE, MAX_LINK_LENGTH,
                                     REJECTED_FIRST, TITLE_ESCAPED, TITLE_PLAIN)
 from tessera.operators import graph, links
+from tessera.functions.wiki import page_body, page_name, page_title
 from tessera.operators.ordering import rank_report
+from tessera.operators.text import ranked_index
 from tessera.persist import cut_lineage
 from tessera.plans.patents import pagerank_sql
 from tessera.session import work_path
+from tessera.stopwords import stopwords_frame
 from tessera.sources.tables import read_table
-from tessera.sources.text import write_lines
+from tessera.sources.text import write_lines, write_text
 
 
 def dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +97,8 @@ def _wiki_ranks(spark: SparkSession, dump_df: DataFrame, iterations: int, tolera
     ranks = graph.pagerank(links.graph_edges(g), "src", "dst", iterations=iterations,
                            damping=0.85, nodes=links.graph_nodes(g), state_dir=state_dir,
                            tolerance=tolerance,
-                           payload=g.select(F.col("page").alias("node"), "links")
-                           if save_links else None, rounds_per_save=rounds_per_save)
+                           payload=links.listed_links(g) if save_links else None,
+                           rounds_per_save=rounds_per_save, saved_as="page")
     return ranks.select(F.col("node").alias("page"), "rank")
 
 
@@ -178,3 +181,36 @@ def wiki_missing_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = links.link_occurrences(d).groupBy("target").agg(F.count(F.lit(1)).alias("n"))
     names = links.page_links(d).select(F.col("page").alias("target")).distinct()
     return counts.join(names, "target", "left_anti")
+
+
+WIKI_RANKED_INDEX_SQL = _wiki_pagerank_sql(10) + """,
+held AS (SELECT DISTINCT regexp_replace(t, '[,\\s]', '_', 'g') AS page,
+                unnest(regexp_extract_all(lower(b), '[a-z0-9_]+')) AS term
+         FROM parsed WHERE t IS NOT NULL AND b IS NOT NULL),
+ranked AS (SELECT term, page, round(coalesce(r10.rank, 0.15), 6)::DOUBLE AS rank
+           FROM held LEFT JOIN r10 ON r10.node = held.page
+           WHERE term NOT IN ('the', 'a', 'of', 'and', 'to', 'in', 'is', 'it'))
+SELECT term, row_number() OVER (PARTITION BY term ORDER BY rank DESC, page)::INT AS position,
+       page, rank
+FROM ranked QUALIFY position <= 10
+"""
+
+
+def ranked_term_pages(spark: SparkSession, dump_df: DataFrame, k: int = 10) -> DataFrame:
+    """For each term of the pages' bodies, the ``k`` pages with the highest PageRank."""
+    bodies = dump_df.select(page_title("line").alias("t"), page_body("line").alias("text")).filter(
+        "t IS NOT NULL AND text IS NOT NULL").select(page_name("t").alias("page"), "text")
+    ranks = _wiki_ranks(spark, dump_df, 10, rounds_per_save=5)
+    return ranked_index(bodies, ranks.select("page", F.round("rank", 6).alias("rank")),
+                        stopwords_frame(spark), k, unranked=0.15)
+
+
+def wiki_ranked_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search index over the wiki with the ten highest-ranked pages of each term."""
+    return ranked_term_pages(spark, dump(spark, data_dir))
+
+
+def wiki_ranked_index_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Index a dump given as text, one page a line; writes ``term<TAB>position,page,rank``."""
+    lines = spark.read.text(input_path).withColumnRenamed("value", "line")
+    write_text(ranked_term_pages(spark, lines), output_path, "term", ["position", "page", "rank"])

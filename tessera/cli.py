@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from tessera.plans import corpus, matrices, patents, people, series, spatial, wiki
+from tessera.plans import citation_paths, corpus, matrices, patents, people, series, spatial, wiki
 from tessera.session import build_session
 from tessera.sources.text import read_delimited
 
@@ -48,6 +48,13 @@ def _parser() -> argparse.ArgumentParser:
         ("--cols", {"type": int, "default": None}))
     job("distance-join", "x1,y1,x2,y2 lines (input: left points; --right: right points)",
         ("--right", {"required": True}), ("--radius", {"type": float, "default": 1.0}))
+    job("nearest-points", "id<TAB>nearest id,distance lines (input and --right: id,x,y text lines)",
+        ("--right", {"required": True}))
+    job("citation-distance", "patent<TAB>distance lines to the most cited patent, from text lines "
+        "'citing cited' under a header", ("--state", {"default": None}))
+    job("matrix-chain", "C = A x B, then C transposed x C, from and to i,j<TAB>v text lines "
+        "(input: A)", ("--right", {"required": True}), ("--product", {"required": True}))
+    job("ranked-index", "term<TAB>position,page,rank lines of a wiki dump given as text")
     job("relation-changes", "id<TAB>change<TAB>fields lines (input: older list; --newer: newer)",
         ("--newer", {"required": True}))
     job("fill-gaps", "sensor_id,seq,value lines with the missing values interpolated")
@@ -94,6 +101,14 @@ def main(argv=None) -> None:
         matrices.matrix_multiply_job(spark, i, args.right, o, shape)
     elif c == "distance-join":
         spatial.spatial_distance_join_job(spark, i, args.right, o, args.radius)
+    elif c == "nearest-points":
+        spatial.nearest_points_job(spark, i, args.right, o)
+    elif c == "citation-distance":
+        citation_paths.citation_distance_job(spark, i, o, args.state)
+    elif c == "matrix-chain":
+        matrices.matrix_chain_job(spark, i, args.right, args.product, o)
+    elif c == "ranked-index":
+        wiki.wiki_ranked_index_job(spark, i, o)
     elif c == "relation-changes":
         people.relation_changes_job(spark, i, args.newer, o)
     elif c == "fill-gaps":

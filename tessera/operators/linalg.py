@@ -27,6 +27,21 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return prod.groupBy("i", F.col("k").alias("j")).agg(F.sum("p").cast("double").alias("v"))
 
 
+def gram_matrix(c: DataFrame) -> DataFrame:
+    """``i, j, v``: C transposed times C, the products of C's columns.
+
+    Each row of C adds the products of its own entries, one of every two mirrored cells; the
+    other half is copied from the sums.  Cells that some row supports stay even when 0.
+    """
+    entries = combine(c).select(F.col("i").alias("r"), F.col("j").alias("i"), F.col("v").alias("a"))
+    other = entries.select("r", F.col("i").alias("j"), F.col("a").alias("b"))
+    half = (entries.join(other, "r").filter(F.col("i") <= F.col("j"))
+            .groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).cast("double").alias("v")))
+    cells = F.when(F.col("i") == F.col("j"), F.array(F.struct("i", "j"))).otherwise(
+        F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    return half.select(F.explode(cells).alias("cell"), "v").select("cell.i", "cell.j", "v")
+
+
 def dense_grid(rows: DataFrame, num_cols: int) -> DataFrame:
     """``i, j``: every row index with columns 1..num_cols, generated per row (no join)."""
     return rows.select("i", F.explode(F.sequence(F.lit(1).cast("bigint"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import linalg
 from tessera.sources.tables import read_table
-from tessera.sources.text import write_lines
+from tessera.sources.text import COMMA_OR_TAB, read_delimited, write_lines
 
 
 def entries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,22 @@ SELECT coalesce(sum(x.v * y.v), 0.0)::DOUBLE AS dot FROM {_vec('x')} x JOIN {_ve
 def dot_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product of vectors x and y over the indices both hold."""
     return linalg.dot_product(vector(spark, data_dir, "x"), vector(spark, data_dir, "y"))
+
+
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """A matrix from ``i,j<TAB>v`` lines."""
+    return read_delimited(spark, path, "i bigint, j bigint, v double", COMMA_OR_TAB)
+
+
+def write_matrix(matrix: DataFrame, path: str) -> None:
+    """Write ``i,j<TAB>v`` lines."""
+    write_lines(matrix.select(F.concat_ws(",", "i", "j").alias("ij"), "v"), path, ["ij", "v"])
+
+
+def matrix_chain_job(spark: SparkSession, a_path: str, b_path: str, product_path: str,
+                     output_path: str) -> DataFrame:
+    """C = A times B, then C transposed times C; both are read and written as text lines."""
+    write_matrix(linalg.matrix_multiply(read_matrix(spark, a_path), read_matrix(spark, b_path)),
+                 product_path)
+    write_matrix(linalg.gram_matrix(read_matrix(spark, product_path)), output_path)
+    return read_matrix(spark, output_path)

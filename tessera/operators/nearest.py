@@ -70,9 +70,7 @@ def nearest_points(left: DataFrame, right: DataFrame, id_col: str = "point_id")
     part.  Of equally near right points the smallest id is taken.  Without right points
     ``right_id`` and ``distance`` are null.
     """
-    start = finite_points(left).select(F.col(id_col).alias("left_id"), "x", "y",
-                                       F.lit(0).cast("long").alias("row"),
-                                       F.lit(0).cast("long").alias("col"))
+    start = finite_points(left).select(F.col(id_col).alias("left_id"), "x", "y")
     leaves = cut_lineage(_leaves(right, id_col), "nearest-leaves")
     size = leaves.agg(F.greatest(F.max("row"), F.max("col"))).first()[0]
     if size is None:
@@ -83,32 +81,40 @@ def nearest_points(left: DataFrame, right: DataFrame, id_col: str = "point_id")
         boxes = cut_lineage(_above(boxes), "nearest-boxes")
         levels.append(boxes.select("row", "col", "boxes"))
         size //= _SIDE
-    points = leaves.select("row", "col", "points")
+    tree = [*reversed(levels), leaves.select("row", "col", "points")]
+    # Every walk starts at the one topmost row, which holds 64 items at most.
+    top = tree[0].schema[2]
+    items = tree[0].first()[2]
+    start_items = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in item.asDict().items()))
+                            for item in items)).cast(top.dataType)
+
+    def down(walk: DataFrame, level: int) -> DataFrame:
+        if level == 0:
+            return walk.withColumn(top.name, start_items)
+        return walk.join(tree[level], ["row", "col"])
 
     # First the box that is nearest, and of several that hold the point the best centred.
     walk = start
-    for level in reversed(levels):
+    for level in range(len(levels)):
         best = F.array_min(F.transform("boxes", lambda b: F.struct(
             _to_box(b).alias("away"),
             _squared((b["x0"] + b["x1"]) / 2, (b["y0"] + b["y1"]) / 2).alias("off"),
             b["row"].alias("row"), b["col"].alias("col"))))
-        walk = walk.join(level, ["row", "col"]).select(
+        walk = down(walk, level).select(
             "left_id", "x", "y", best.alias("best")).select(
             "left_id", "x", "y", "best.row", "best.col")
     reach = F.array_min(F.transform("points", lambda p: _squared(p["x"], p["y"])))
-    walk = walk.join(points, ["row", "col"]).select(
-        "left_id", "x", "y", reach.alias("reach"), F.lit(0).cast("long").alias("row"),
-        F.lit(0).cast("long").alias("col"))
+    walk = down(walk, len(levels)).select("left_id", "x", "y", reach.alias("reach"))
 
     # Then every box within reach.
-    for level in reversed(levels):
+    for level in range(len(levels)):
         near = F.filter("boxes", lambda b: _to_box(b) <= F.col("reach"))
-        walk = walk.join(level, ["row", "col"]).select(
+        walk = down(walk, level).select(
             "left_id", "x", "y", "reach", F.explode(near).alias("box")).select(
             "left_id", "x", "y", "reach", "box.row", "box.col")
     found = F.array_min(F.transform("points", lambda p: F.struct(
         _squared(p["x"], p["y"]).alias("squared"), p["id"].alias("id"))))
-    nearest = (walk.join(points, ["row", "col"]).select("left_id", "x", "y", found.alias("found"))
+    nearest = (down(walk, len(levels)).select("left_id", "x", "y", found.alias("found"))
                .groupBy("left_id", "x", "y").agg(F.min("found").alias("found")))
     return nearest.select("left_id", F.col("found.id").alias("right_id"),
                           F.sqrt("found.squared").alias("distance"))

@@ -49,9 +49,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with personal data replaced by its kind."""
-    found = find_personal_data(docs, **{c: F.col(c) for c in ("lang", "source")})
-    return found.withColumn("text", mask("text", "spans")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = find_personal_data(docs, row=F.struct(*others)).withColumn("text", mask("text", "spans"))
+    kept = {c: F.col("row")[c] for c in others} | {
+        "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return found.select(*(kept.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

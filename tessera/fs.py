@@ -78,15 +78,11 @@ def empty_files(spark: SparkSession, path: str, recursive: bool = False) -> list
     return out
 
 
-def list_all_files(spark: SparkSession, path: str, recursive: bool = False) -> list[str]:
-    """Full paths of the data files under ``path`` (hidden and ``_`` files skipped)."""
+def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file under ``path``, or of the file itself."""
     fs, jpath = _fs_and_path(spark, path)
-    if fs.getFileStatus(jpath).isFile():
-        return [jpath.toString()]
-    out = []
-    files = fs.listFiles(jpath, recursive)
+    files, out = fs.listFiles(jpath, True), []
     while files.hasNext():
         status = files.next()
-        if not status.getPath().getName().startswith((".", "_")):
-            out.append(status.getPath().toString())
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return sorted(out)

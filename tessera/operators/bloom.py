@@ -6,9 +6,9 @@ one row per non-zero 64-bit word, so building it is an ordinary aggregation
 the same aggregation.  Bit positions use double hashing over two independent hashes
 of the key (xxhash64 and Murmur3): position_i = (h1 + i * h2) mod num_bits.
 
-Probing needs the bits on every task.  The table has at most ceil(num_bits / 64)
-rows, a bound fixed by the filter's size and not by the data, so it is collected
-once and embedded in the probe expression as a literal array.
+A filter of up to ``MAX_PROBE_BITS`` is probed without a shuffle: its table has at most
+ceil(num_bits / 64) rows, so it is collected once and embedded in the probe expression as
+a literal array.  A larger filter stays a table, and keys are probed by joining it.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ MAX_PROBE_BITS = 1 << 24  # 2 MiB of words embedded in a probe expression
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A loaded filter: its words (index -> bits) and parameters."""
-    words: tuple[int, ...]
+    """A loaded filter: its parameters, and its words (index -> bits) or, if it is too large
+    to be embedded in an expression, its bit table."""
+    words: tuple[int, ...] | None
     num_bits: int
     num_hashes: int
+    table: DataFrame | None = None
 
 
 def _key_columns(cols) -> list[Column]:
@@ -82,7 +84,9 @@ def merge_blooms(*tables: DataFrame) -> DataFrame:
 
 def save_bloom(table: DataFrame, path: str, num_bits: int, num_hashes: int) -> None:
     """Save the bit table as Parquet plus a small parameter file (``path`` must be new)."""
-    table.coalesce(1).write.mode("errorifexists").parquet(f"{path}/bits")
+    if num_bits <= MAX_PROBE_BITS:
+        table = table.coalesce(1)
+    table.write.mode("errorifexists").parquet(f"{path}/bits")
     fs.write_text_file(table.sparkSession, f"{path}/params.json",
                        json.dumps({"num_bits": num_bits, "num_hashes": num_hashes}))
 
@@ -91,18 +95,23 @@ def load_bloom(spark: SparkSession, path: str) -> BloomFilter:
     """Read a saved filter for probing."""
     params = json.loads(fs.read_text_file(spark, f"{path}/params.json"))
     num_bits, num_hashes = int(params["num_bits"]), int(params["num_hashes"])
+    table = spark.read.parquet(f"{path}/bits")
     if num_bits > MAX_PROBE_BITS:
-        raise ValueError(f"filters above {MAX_PROBE_BITS} bits are too large to probe inline")
+        return BloomFilter(None, num_bits, num_hashes, table)
     n_words = (num_bits + 63) // 64
-    rows = spark.read.parquet(f"{path}/bits").collect()
     words = [0] * n_words
-    for r in rows:
+    for r in table.collect():
         words[int(r["word"])] |= int(r["bits"])
     return BloomFilter(tuple(words), num_bits, num_hashes)
 
 
 def might_contain(bloom: BloomFilter, df: DataFrame, cols) -> Column:
-    """True when the key may be in the filter; never false for a member."""
+    """True when the key may be in the filter; never false for a member.
+
+    Only for filters of up to ``MAX_PROBE_BITS``; ``bloom_prefilter`` takes any size.
+    """
+    if bloom.words is None:
+        raise ValueError(f"a filter of {bloom.num_bits} bits is too large for an expression")
     keys = _normalised(df, cols)
     # One SQL array literal: a single call instead of one per word.
     words = F.expr("array(" + ", ".join(f"{w}L" for w in bloom.words) + ")")
@@ -114,7 +123,30 @@ def might_contain(bloom: BloomFilter, df: DataFrame, cols) -> Column:
     return test
 
 
+def _probe_by_join(df: DataFrame, cols, bloom: BloomFilter) -> DataFrame:
+    """Look up every distinct key's bits in the bit table, and keep the rows of keys whose
+    bits are all set.  Bits are spread evenly by hashing, so no word is hot."""
+    keys = _normalised(df, cols)
+    names = [f"__key{i}" for i in range(len(keys))]
+    distinct = df.select(*(k.alias(n) for k, n in zip(keys, names))).distinct()
+    for n in names:
+        distinct = distinct.filter(F.col(n).isNotNull())
+    bits = F.array_distinct(F.array(*bit_positions(
+        [F.col(n) for n in names], bloom.num_bits, bloom.num_hashes)))
+    wanted = (distinct.withColumn("__bits", bits)
+              .select(*names, F.size("__bits").alias("__wanted"), F.explode("__bits").alias("__bit"))
+              .withColumn("word", F.floor(F.col("__bit") / 64).cast("bigint")))
+    is_set = F.call_function("shiftright", F.col("bits"), (F.col("__bit") % 64).cast("int")) \
+        .bitwiseAND(F.lit(1)) == 1
+    found = (wanted.join(bloom.table, "word").filter(is_set).groupBy(*names, "__wanted")
+             .agg(F.count(F.lit(1)).alias("__found")).filter("__found = __wanted"))
+    rows = df.select("*", *(k.alias(n) for k, n in zip(keys, names)))
+    return rows.join(found.select(*names), names, "left_semi").select(*df.columns)
+
+
 def bloom_prefilter(df: DataFrame, cols, bloom: BloomFilter) -> DataFrame:
     """Keep rows whose key may be in the filter: an approximate semi-join with no
-    false negatives, applied on each task without any shuffle."""
+    false negatives.  Filters of up to ``MAX_PROBE_BITS`` need no shuffle."""
+    if bloom.words is None:
+        return _probe_by_join(df, cols, bloom)
     return df.filter(might_contain(bloom, df, cols))

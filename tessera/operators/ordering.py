@@ -51,6 +51,9 @@ def global_row_number(df: DataFrame, order_by, partition_by=(), name: str = "ran
     offsets = counts.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
     offsets = offsets.select(*[F.col(g).alias("o" + g) for g in group_names],
                              F.col(_PID).alias("o" + _PID), "__first", "__before")
+    if not parts:
+        # One row per partition: broadcast, so that the sorted table is not shuffled again.
+        offsets = F.broadcast(offsets)
     labelled = sorted_df.select("*", *[p.alias(g) for p, g in zip(parts, group_names)])
     # Group values may be NULL, which must still find their offsets.
     cond = labelled[_PID] == offsets["o" + _PID]

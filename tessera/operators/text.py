@@ -7,7 +7,7 @@ with hash aggregation, so common words are combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tessera.functions.text import lines, lines_with_offsets, tokens
 from tessera.operators.ordering import global_row_number
@@ -96,27 +96,33 @@ def term_frequency_index(df: DataFrame, doc: str = "file_name", text: str = "con
     return postings_index(term_frequencies(df, doc, text, stopwords))
 
 
-def cooccurrence(df: DataFrame, text: str = "content", window: int = 2) -> DataFrame:
+def cooccurrence(df: DataFrame, text: str = "content", window: int = 2,
+                 block: int = 4096) -> DataFrame:
     """``word_a, word_b, n``: unordered pairs of letter-only tokens 1..window-1 apart.
 
     Each document is one token sequence; documents never pair with each other.  A
-    pair is stored as (least, greatest), and a word may pair with itself.
+    pair is stored as (least, greatest), and a word may pair with itself.  Pairs are
+    formed in blocks of ``block`` tokens, each followed by the ``window - 1`` tokens its
+    last ones pair with, so no row ever holds all pairs of a long document.
     """
     if window < 2:
         raise ValueError("window must be at least 2")
-    t = F.col("__t")
-    n = F.size(t)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("__t"), F.lit(1)), F.lit(block))
+    blocks = (df.select(tokens(text, "alpha").alias("__t"))
+              .select(F.explode(F.transform(
+                  starts, lambda s: F.slice("__t", s, block + window - 1))).alias("__b")))
+    b = F.col("__b")
     pair_type = T.ArrayType(T.StructType([T.StructField("x", T.StringType()),
                                           T.StructField("y", T.StringType())]))
-    # Pairs at distance d: the token list zipped with itself shifted by d.
-    per_distance = [F.transform(
-        F.arrays_zip(F.slice(t, 1, F.greatest(n - d, F.lit(0))),
-                     F.slice(t, 1 + d, F.greatest(n - d, F.lit(0)))).cast(pair_type),
-        lambda p: F.struct(F.least(p["x"], p["y"]).alias("word_a"),
-                           F.greatest(p["x"], p["y"]).alias("word_b")))
-        for d in range(1, window)]
-    pairs = df.select(tokens(text, "alpha").alias("__t")) \
-        .select(F.inline(F.concat(*per_distance)))
+
+    def at_distance(d: int) -> Column:
+        # The block's own tokens zipped with those ``d`` places further on.
+        n = F.least(F.greatest(F.size(b) - d, F.lit(0)), F.lit(block))
+        return F.transform(
+            F.arrays_zip(F.slice(b, 1, n), F.slice(b, 1 + d, n)).cast(pair_type),
+            lambda p: F.struct(F.least(p["x"], p["y"]).alias("word_a"),
+                               F.greatest(p["x"], p["y"]).alias("word_b")))
+    pairs = blocks.select(F.inline(F.concat(*map(at_distance, range(1, window)))))
     return pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -20,7 +20,7 @@ def sequence_file_roundtrip(spark: SparkSession, data_dir: str, path: str | None
     path = path or work_path(spark, "word-counts-seq")
     counts = count_words(read_table(spark, data_dir, "text_files"), "content")
     write_sequence_file(counts, path, "word", "n", compress=True)
-    return read_sequence_file(spark, path, "string", "int", names=("word", "n"))
+    return read_sequence_file(spark, path, "string", "long", names=("word", "n"))
 
 
 SORTED_KV_EXPORT_SQL = """
@@ -34,4 +34,4 @@ def sorted_kv_export(spark: SparkSession, data_dir: str, path: str | None = None
     path = path or work_path(spark, "patents-mapfile")
     pats = read_table(spark, data_dir, "patents").select("patent", "country")
     write_sorted_kv(pats, path, "patent", "country")
-    return read_sorted_kv(spark, path, "int", "string")
+    return read_sorted_kv(spark, path, "long", "string")

@@ -10,7 +10,7 @@ from tessera import fs
 from tessera.operators import nearest, spatial
 from tessera.operators.bloom import load_bloom, save_bloom
 from tessera.session import work_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 from tessera.sources.text import read_delimited, write_lines, write_text
 
 NUM_BITS = 150_000
@@ -58,8 +58,9 @@ def spatial_join_bloom(spark: SparkSession, data_dir: str, radius: float = 1.0,
     """
     left, right = sides(spark, data_dir)
     path = filter_path or work_path(spark, "bar-cells-bloom")
-    # Cells depend on the radius, and the filter on its points.
-    path = f"{path}/{hashlib.sha256(f'{data_dir} {float(radius)}'.encode()).hexdigest()[:16]}"
+    # Cells depend on the radius, and the filter on its points: changed files need a new one.
+    points = fs.state(spark, table_path(data_dir, "points"))
+    path = f"{path}/{hashlib.sha256(f'{points} {float(radius)}'.encode()).hexdigest()[:16]}"
     if not fs.exists(spark, f"{path}/params.json"):
         save_bloom(spatial.build_cell_bloom(right, radius, NUM_BITS, NUM_HASHES), path,
                    NUM_BITS, NUM_HASHES)

@@ -2,24 +2,48 @@
 
 Spark has no DataFrame source for these formats, so the rows cross to Hadoop's own
 output formats through an RDD; sorting and partitioning stay in the DataFrame plan.
-PySpark hands integers in the 32-bit range to Hadoop as ``IntWritable``, so integer
-keys and values are written as ``IntWritable`` after their range is checked.
+Columns of up to 32 bits are stored as ``IntWritable``; when one of the two is a bigint, all
+integers of the file are stored as ``LongWritable``.
 """
 
 from __future__ import annotations
 
+import io
+import pickle
+
+from pyspark.serializers import AutoBatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tessera import fs
 
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
+LONG = "org.apache.hadoop.io.LongWritable"
 SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 MAP_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.MapFileOutputFormat"
-INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 
-_WRITABLE = {"string": TEXT, "int": INT}
-_SPARK_TYPE = {"string": T.StringType(), "int": T.LongType()}
+_WRITABLE = {"string": TEXT, "int": INT, "long": LONG}
+_SPARK_TYPE = {"string": T.StringType(), "int": T.LongType(), "long": T.LongType()}
+
+
+class _WidePickler(pickle._Pickler):
+    """Pickles every integer in the long form, which the JVM reads as a 64-bit number.
+
+    The short form, used for small integers otherwise, would arrive as 32 bits.
+    """
+
+    def save_wide(self, value: int) -> None:
+        data = pickle.encode_long(value)
+        self.write(pickle.LONG1 + bytes([len(data)]) + data)
+
+    dispatch = {**pickle._Pickler.dispatch, int: save_wide}
+
+
+class _WideSerializer(CPickleSerializer):
+    def dumps(self, obj) -> bytes:
+        out = io.BytesIO()
+        _WidePickler(out, protocol=4).dump(obj)
+        return out.getvalue()
 
 
 def _compression(compress: bool) -> dict[str, str]:
@@ -35,47 +59,47 @@ def _kind(df: DataFrame, col: str) -> str:
     dtype = df.schema[col].dataType
     if isinstance(dtype, T.StringType):
         return "string"
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
         return "int"
+    if isinstance(dtype, T.LongType):
+        return "long"
     raise TypeError(f"column {col} must be a string or an integer, not {dtype.simpleString()}")
 
 
-def _check_int_range(df: DataFrame, cols: list[str]) -> None:
-    if not cols:
-        return
-    aggs = [f(c) for c in cols for f in (F.min, F.max)]
-    row = df.agg(*aggs).first()
-    for v in row:
-        if v is not None and not INT_MIN <= v <= INT_MAX:
-            raise ValueError(f"integer {v} does not fit a 32-bit IntWritable")
-
-
 def _required(col: str):
     """The column's value; a NULL, which the format cannot hold, stops the export."""
     return F.coalesce(F.col(col), F.raise_error(F.lit(
         f"column {col} has a NULL, which a key/value file cannot hold"))).alias(col)
 
 
-def _typed_pairs(df: DataFrame, key: str, value: str):
-    kinds = (_kind(df, key), _kind(df, value))
-    _check_int_range(df, [c for c, k in zip((key, value), kinds) if k == "int"])
-    return df.select(_required(key), _required(value)).rdd.map(tuple), kinds
+def _save_pairs(df: DataFrame, path: str, output: str, key: str, value: str,
+                compress: bool) -> None:
+    kinds = [_kind(df, key), _kind(df, value)]
+    rows = df.select(_required(key), _required(value)).rdd.map(tuple)
+    if "long" in kinds:
+        kinds = ["long" if kind == "int" else kind for kind in kinds]
+        context = df.sparkSession.sparkContext
+        wide = rows._reserialize(AutoBatchedSerializer(_WideSerializer()))
+        context._jvm.PythonRDD.saveAsNewAPIHadoopFile(
+            wide._jrdd, True, path, output, *(_WRITABLE[kind] for kind in kinds), None, None,
+            context._jvm.java.util.HashMap(_compression(compress)))
+    else:
+        rows.saveAsNewAPIHadoopFile(path, output, *(_WRITABLE[kind] for kind in kinds),
+                                    conf=_compression(compress))
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
                         compress: bool = True) -> None:
-    """Write ``key, value`` as a block-compressed SequenceFile (Text / IntWritable).
+    """Write ``key, value`` as a block-compressed SequenceFile (text or integers).
 
     A NULL key or value is an error.
     """
-    rdd, (kk, vk) = _typed_pairs(df, key, value)
-    rdd.saveAsNewAPIHadoopFile(path, SEQUENCE_OUTPUT, keyClass=_WRITABLE[kk],
-                               valueClass=_WRITABLE[vk], conf=_compression(compress))
+    _save_pairs(df, path, SEQUENCE_OUTPUT, key, value, compress)
 
 
 def read_sequence_file(spark: SparkSession, path: str, key_type: str = "string",
-                       value_type: str = "int", names=("key", "value")) -> DataFrame:
-    """Read a SequenceFile with declared key and value types ('string' or 'int')."""
+                       value_type: str = "long", names=("key", "value")) -> DataFrame:
+    """Read a SequenceFile with declared key and value types ('string', 'int' or 'long')."""
     rdd = spark.sparkContext.sequenceFile(path, _WRITABLE[key_type], _WRITABLE[value_type])
     schema = T.StructType([T.StructField(names[0], _SPARK_TYPE[key_type]),
                            T.StructField(names[1], _SPARK_TYPE[value_type])])
@@ -90,12 +114,10 @@ def write_sorted_kv(df: DataFrame, path: str, key: str, value: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.select(key, value).repartitionByRange(n, key).sortWithinPartitions(key))
-    rdd, (kk, vk) = _typed_pairs(ordered, key, value)
-    rdd.saveAsNewAPIHadoopFile(path, MAP_OUTPUT, keyClass=_WRITABLE[kk],
-                               valueClass=_WRITABLE[vk], conf=_compression(compress))
+    _save_pairs(ordered, path, MAP_OUTPUT, key, value, compress)
 
 
-def read_sorted_kv(spark: SparkSession, path: str, key_type: str = "int",
+def read_sorted_kv(spark: SparkSession, path: str, key_type: str = "long",
                    value_type: str = "string", names=("key", "value")) -> DataFrame:
     """Scan a MapFile export in file-name order; ``seq`` is each record's 1-based
     position over the whole export."""

@@ -1,10 +1,14 @@
 """Results that must not depend on sizes, retries or where files lie."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.wiki import link_targets
+from tessera.operators import bloom
 from tessera.operators.bloom import bit_positions
+from tessera.operators.ordering import sort_with_rank
 from tessera.operators.relational import salted_join
 from tessera.operators.text import cooccurrence
 from tessera.operators.timeseries import moving_average
@@ -70,3 +74,39 @@ def test_wide_cooccurrence_windows(spark):
 def test_stop_words_from_a_file(spark, scratch):
     spark.createDataFrame([("the  of",), ("",), ("a",)], "v string").write.text(f"{scratch}/words")
     assert {r[0] for r in stopwords_frame(spark, f"{scratch}/words").collect()} == {"the", "of", "a"}
+
+
+def test_long_texts_pair_words_across_blocks(spark):
+    words = [f"w{'abcdefg'[i * i % 7]}" for i in range(100)]
+    df = spark.createDataFrame([(" ".join(words),), ("",), ("one",), (None,)], "content string")
+    plain = Counter(tuple(sorted((words[i], words[j]))) for i in range(100)
+                    for j in range(i + 1, min(i + 5, 100)))
+    got = cooccurrence(df, window=5, block=7).collect()
+    assert {(r["word_a"], r["word_b"]): r["n"] for r in got} == plain
+
+
+def test_a_filter_of_a_billion_bits(spark, scratch):
+    members = spark.range(2000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("bits"))
+    bloom.save_bloom(bloom.build_bloom(members, "k", 10**9, 4), f"{scratch}/bloom", 10**9, 4)
+    probes = spark.range(1000, 30_000).select(
+        F.when(F.col("id") != 5000, F.col("id").cast("string")).alias("k"), F.lit(1).alias("bits"))
+    kept = bloom.bloom_prefilter(probes.union(probes), "k", bloom.load_bloom(
+        spark, f"{scratch}/bloom"))
+    assert kept.columns == ["k", "bits"]
+    assert sorted(int(r["k"]) for r in kept.collect()) == sorted([*range(1000, 2000)] * 2)
+
+
+def test_changed_points_get_a_new_filter(spark, scratch):
+    def pairs(x):
+        rows = [(1, "FOO", x, 0.0), (2, "BAR", x, 0.5)]
+        spark.createDataFrame(rows, "point_id long, tag string, x double, y double").write.mode(
+            "overwrite").parquet(f"{scratch}/points.parquet")
+        return spatial.spatial_join_bloom(spark, scratch, 1.0, f"{scratch}/bloom").count()
+    assert pairs(0.0) == pairs(5000.0) == 1
+
+
+def test_ranking_a_table_shuffles_it_once(spark):
+    ranked = sort_with_rank(spark.range(100), ["id"])
+    plan = ranked._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r["rank"] for r in ranked.orderBy("id").collect()] == list(range(1, 101))

@@ -1,6 +1,8 @@
 import os
+import re
 import tempfile
 
+from pyspark.sql import functions as F
 
 from tessera.sources import hadoop
 from tessera.sources.text import (format_lines, read_delimited, read_key_value,
@@ -81,12 +83,12 @@ def test_movie_records_told_apart_by_kind(spark):
     from tessera.sources.text import read_movie_records
     folder = tempfile.mkdtemp(prefix="movies-")
     # Made-up member and rating records.
-    _write(folder, "users.dat", b"1::F::1::10::48067\n2::M::56::16::70072\n")
-    _write(folder, "ratings.dat", b"1::1193::5::978300760\n3::661::3::978302109\n")
+    _write(folder, "users.dat", b"1::F::1::10::10001\n2::M::25::3::10002\n")
+    _write(folder, "ratings.dat", b"1::12::5::970000007\n3::34::3::970000009\n")
     users, ratings = read_movie_records(spark, folder)
     assert sorted(r["user_id"] for r in users.collect()) == [1, 2]
     assert sorted((r["user_id"], r["movie_id"], r["rating"]) for r in ratings.collect()) == \
-        [(1, 1193, 5), (3, 661, 3)]
+        [(1, 12, 5), (3, 34, 3)]
 
 
 def test_read_lines_carries_base_names(spark):
@@ -98,19 +100,39 @@ def test_read_lines_carries_base_names(spark):
     assert got == [("a.txt", "x"), ("a.txt", "y"), ("b.txt", "z")]
 
 
-def test_sequence_file_rejects_values_beyond_32_bits(spark):
-    import pytest
-    df = spark.createDataFrame([("a", 1 << 40)], "word string, n bigint")
-    with pytest.raises(ValueError):
-        hadoop.write_sequence_file(df, tempfile.mkdtemp(prefix="seq-") + "/out", "word", "n")
-
-
-def test_splittable_offsets_match_whole_file_offsets(spark):
-    from tessera.sources.text import read_large_files_with_offsets
-    folder = tempfile.mkdtemp(prefix="big-")
-    _write(folder, "a.txt", "é a\r\nb b\n\nc".encode())
-    _write(folder, "b.txt", "x\ry\r\n\r\nzß\n".encode() * 3)
-    _write(folder, "e.txt", b"")
-    whole = sorted(tuple(r) for r in read_lines_with_offsets(spark, folder).collect())
-    split = sorted(tuple(r) for r in read_large_files_with_offsets(spark, folder).collect())
-    assert split == whole
+def test_counts_beyond_32_bits_make_the_round_trip(spark, scratch):
+    rows = [("a", 3_000_000_000), ("b", 0), ("c", -1), ("d", -(1 << 63)), ("e", (1 << 63) - 1)]
+    df = spark.createDataFrame(rows, "word string, n bigint")
+    hadoop.write_sequence_file(df, f"{scratch}/seq", "word", "n")
+    back = hadoop.read_sequence_file(spark, f"{scratch}/seq")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    hadoop.write_sorted_kv(df.withColumn("small", F.length("word")), f"{scratch}/map", "n", "small")
+    back = hadoop.read_sorted_kv(spark, f"{scratch}/map", "long", "long").collect()
+    assert [(r["key"], r["value"]) for r in back] == sorted((n, 1) for _, n in rows)
+
+
+def _plain_offsets(data):
+    at, out = 3 * data.startswith(b"\xef\xbb\xbf"), []
+    for part in re.findall(rb"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\Z", data[at:]):
+        out.append((at, part.rstrip(b"\r\n").decode()))
+        at += len(part)
+    return out
+
+
+def test_offsets_in_many_small_files_and_a_split_one(spark):
+    folder = tempfile.mkdtemp(prefix="offsets-")
+    files = {"a.txt": "é a\r\nb b\n\nc".encode(), "b.txt": "x\ry\r\n\r\nzß\n\r".encode() * 3,
+             "e.txt": b"", "mark.txt": b"\xef\xbb\xbfone\ntwo", "last.txt": b"x\r",
+             "large.txt": "".join(f"{'wé' * (i % 50)}{i}\r\n" for i in range(3000)).encode()}
+    files |= {f"small{i}.txt": b"p\nq%d\n" % i for i in range(60)}
+    for name, data in files.items():
+        _write(folder, name, data)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    try:
+        got = read_lines_with_offsets(spark, folder).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(tuple(r) for r in got) == sorted(
+        (name, at, line) for name, data in files.items() for at, line in _plain_offsets(data))

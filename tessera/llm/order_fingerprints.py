@@ -1,12 +1,13 @@
 """Fingerprint texts by Order MinHash, which sees both what a text holds and in what order.
 
 A text is cut into pieces of up to four characters that never cross white space, and every
-two neighbouring pieces form a k-mer.  K-mers are numbered by occurrence, so the second
-"of the" of a text differs from its first.  The 64 with the smallest hashes are put back
-into text order, and every two that then follow each other are hashed together.  An edit
-changes only the pairs around it, while a passage that moves or repeats changes them too.
+two neighbouring pieces form a k-mer.  Equal k-mers are numbered over the whole text, so the
+second "of the" differs from the first and no frequent k-mer can fill the sketch.  The 64
+with the smallest hashes of k-mer and number are put back into text order, and every two that
+then follow each other are hashed together.  An edit changes only the pairs around it, while
+a passage that moves or repeats changes them too.
 
-All of it is built-in array functions, with one sort of the whole text's k-mers.
+All of it is built-in array functions on one text at a time.
 """
 
 from __future__ import annotations
@@ -17,18 +18,22 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.llm.documents import KEY, with_keys
 
-_PIECES = "regexp_extract_all(coalesce({text}, ''), '\\\\S{{1,4}}', 0)"
-#: The smallest k-mers, each one long: 40 bits of hash above 24 bits of position.
-_SMALLEST = """slice(sort_array(transform(pieces, (piece, i) ->
-    (xxhash64(piece, get(pieces, i + 1)) & -16777216L) | i)), 1, 64)"""
-#: In text order: position above a hash of the k-mer and the number of equal ones before it.
-_ORDERED = """sort_array(transform(smallest, (v, i) -> shiftleft(v & 16777215L, 39) |
-    (549755813887L & xxhash64(shiftright(v, 24),
-        CASE WHEN shiftright(get(smallest, i - 1), 24) = shiftright(v, 24) THEN size(filter(
-            slice(smallest, 1, i), before -> shiftright(before, 24) = shiftright(v, 24)))
-        ELSE 0 END))))"""
-_PAIRS = """array_distinct(transform(slice(ordered, 1, greatest(size(ordered) - 1, 1)), (v, i) ->
-    4294967295L & xxhash64(v & 549755813887L, get(ordered, i + 1) & 549755813887L)))"""
+#: From the 25th character of a run without spaces on, a piece is one character: texts in
+#: scripts without spaces then find their k-mers again after an inserted character.
+_PIECES = "regexp_extract_all(coalesce({text}, ''), '(?<=\\\\S{{24}})\\\\S|\\\\S{{1,4}}', 0)"
+#: All k-mers, equal ones side by side in text order.
+_KMERS = """sort_array(transform(pieces, (piece, i) ->
+    struct(xxhash64(piece, get(pieces, i + 1)) AS kmer, i AS at)))"""
+#: Where each different k-mer starts among them.
+_FIRSTS = """filter(transform(kmers, (k, i) ->
+    CASE WHEN i = 0 OR k.kmer != get(kmers, i - 1).kmer THEN i END), i -> i IS NOT NULL)"""
+#: The smallest hashes of a k-mer and the number of equal ones before it.
+_SMALLEST = """slice(sort_array(flatten(transform(firsts, (first, j) -> transform(
+    slice(kmers, first + 1, coalesce(get(firsts, j + 1), size(kmers)) - first),
+    (k, n) -> struct(xxhash64(k.kmer, n) AS code, k.at AS at))))), 1, 64)"""
+_ORDERED = "sort_array(transform(smallest, s -> struct(s.at AS at, s.code AS code)))"
+_PAIRS = """array_distinct(transform(slice(ordered, 1, greatest(size(ordered) - 1, 1)), (s, i) ->
+    4294967295L & xxhash64(s.code, get(ordered, i + 1).code)))"""
 
 
 def add_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -38,10 +43,13 @@ def add_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
     white space have none.
     """
     kept = docs.columns
-    return (docs.select(*kept, F.expr(_PIECES.format(text=text)).alias("pieces"))
-            .select(*kept, F.expr(_SMALLEST).alias("smallest"))
-            .select(*kept, F.expr(_ORDERED).alias("ordered"))
-            .select(*kept, F.expr(_PAIRS).alias(name)))
+    steps = {"pieces": _PIECES.format(text=text), "kmers": _KMERS, "firsts": _FIRSTS,
+             "smallest": _SMALLEST, "ordered": _ORDERED, name: _PAIRS}
+    for step, expression in steps.items():
+        # The k-mers are still needed after their starts are found.
+        held = ["kmers"] if step == "firsts" else []
+        docs = docs.select(*kept, *held, F.expr(expression).alias(step))
+    return docs
 
 
 def likeness(a: str, b: str) -> Column:

@@ -28,7 +28,9 @@ _VALID = {
     "phone": lambda match: F.length(_digits(match)).between(9, 15),
 }
 #: A word with a digit or @ in it, after a label that ends in a colon, equals or number sign.
-_LABELLED = r"""[:=#]\s{0,2}["']?[^\s"'<>;,]*[0-9@][^\s"'<>;,]*"""
+#: Between that sign and the first digit no other such sign stands, so that each stretch of a
+#: text is tried once, however many signs it holds.
+_LABELLED = r"""[:=#]\s{0,2}+["']?+[^\s"'<>;,:=#0-9@]*+[0-9@][^\s"'<>;,]*+"""
 _VALUE = r"""^[:=#]\s{0,2}["']?(.*)$"""
 _LABEL = r"([^\s:=#]{1,40}\s?)$"
 _SPAN = "array<struct<start:int,end:int,match:string,before:string>>"

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,14 @@ def test_labels_reveal_other_identifiers(spark):
         7: "size = 20x30", 8: "Contact:  '<other>' or so"}
 
 
+def test_long_runs_of_signs_take_linear_time(spark):
+    texts = ["=" * 1_000_000, ":a" * 500_000, "# " * 500_000, "id=" * 300_000 + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    assert all(not r["spans"] for r in find_personal_data(docs).collect())
+    assert time.monotonic() - start < 60
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (None, None)],
                                  "doc_id long, text string").withColumn("spans", F.lit(1))

@@ -10,8 +10,9 @@ A record file is a run of frames, in ascending document order from file to file:
     line feed
 
 All numbers are little-endian.  A checksum is the CRC-32, rotated right by 15 bits plus a
-constant, so that checksums of data which holds checksums stay meaningful.  The index
-tells where each record lies, so that readers can fetch records in any order.
+constant, so that checksums of data which holds checksums stay meaningful.  The index,
+written as a table beside the records, tells where each record lies, so that readers can
+fetch records in any order.
 """
 
 from __future__ import annotations
@@ -46,9 +47,12 @@ def frame(payload: bytes) -> bytes:
                      struct.pack("<I", masked_crc(payload))))
 
 
-def read_frames(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """Offset and payload of every record; a damaged one is an error."""
-    at = 0
+def read_frames(data) -> Iterator[tuple[int, memoryview]]:
+    """Offset and payload of every record in a buffer; a damaged one is an error.
+
+    Payloads are views of the buffer, not copies.
+    """
+    data, at = memoryview(data).cast("B"), 0
     while at < len(data):
         size, size_crc = struct.unpack_from("<QI", data, at)
         if masked_crc(data[at:at + 8]) != size_crc:
@@ -96,27 +100,37 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int
     return width.itemsize
 
 
+def index_path(path: str) -> str:
+    """Where the index of the records under ``path`` is stored."""
+    return f"{path.rstrip('/')}-index"
+
+
 def index_token_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Read all record files under ``path``, check them, and locate every record.
+    """Read all record files under ``path`` once, check them, and locate every record.
 
+    The index is written to ``index_path(path)`` and returned as read from there.
     ``before`` counts the ids of earlier records in the same file; ``ids_crc32`` is the
     CRC-32 of the record's ids as 32-bit integers.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that has encoded texts still remembers their words; make room for files.
+        encoder.cache_clear()
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows, before = [], 0
-                for at, payload in read_frames(content.as_buffer().to_pybytes()):
+                for at, payload in read_frames(content.as_buffer()):
                     ids = np.frombuffer(payload, f"<u{width}", offset=8)
                     rows.append((name, at, _HEAD + len(payload) + _FOOT,
                                  struct.unpack_from("<q", payload)[0], len(ids), before,
-                                 zlib.crc32(ids.astype("<u4").tobytes())))
+                                 zlib.crc32(ids.astype("<u4"))))
                     before += len(ids)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column) for column in zip(*rows)],
                     names=["path", "offset", "size", KEY, "n_tokens", "before", "ids_crc32"])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.filter("length > 0").select("path", "content").mapInArrow(run, _INDEX)
+    (files.filter("length > 0").select("path", "content").mapInArrow(run, _INDEX)
+     .write.parquet(index_path(path)))
+    return spark.read.schema(_INDEX).parquet(index_path(path))
 
 
 def token_positions(index: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.documents import with_keys
 from tessera.llm.encoding import encoded_lengths
-from tessera.llm.token_records import (frame, index_token_records, read_frames,
+from tessera.llm.token_records import (frame, index_path, index_token_records, read_frames,
                                        token_positions, write_token_records)
 
 TEXTS = ["a  b", "x \n y", None, "", "tab\t\tx  ", "a\x0b b", "a  　 b", "it's <|endoftext|> x",
@@ -41,6 +41,19 @@ def test_round_trip(spark, scratch, tokenizer):
     assert {r[0]: r[1] + 1 for r in lengths} == {r["doc_key"]: r["n_tokens"] for r in rows}
 
 
+def test_stored_index_fetches_single_records(spark, scratch, tokenizer):
+    docs = spark.createDataFrame([(i, f"text {i} " * i) for i in range(40)], "doc_id long, text string")
+    width = write_token_records(docs, f"{scratch}/records", tokenizer, file_bytes=3000)
+    index_token_records(spark, f"{scratch}/records", width)
+    place = spark.read.parquet(index_path(f"{scratch}/records")).filter("doc_key = 23").first()
+    with open(place["path"].removeprefix("file:"), "rb") as file:
+        file.seek(place["offset"])
+        (_, payload), = read_frames(file.read(place["size"]))
+    ids = np.frombuffer(payload, f"<u{width}", offset=8).tolist()
+    assert ids == [*Tokenizer.from_file(tokenizer).encode(
+        "text 23 " * 23, add_special_tokens=False).ids, 0]
+
+
 def test_odd_rows(spark, scratch, tokenizer):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     width = write_token_records(docs, f"{scratch}/odd", tokenizer)

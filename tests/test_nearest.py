@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from tessera.operators.nearest import nearest_points
+from tessera.operators.nearest import _Outline, nearest_points
 from tessera.plans import spatial
 from tests.duckdb_compare import duckdb_rows
 
@@ -51,6 +53,23 @@ def test_unusable_points_and_empty_sides(spark):
     assert nearest_points(table.limit(0), table).count() == 0
 
 
+def test_a_point_is_sent_only_to_leaves_within_reach():
+    rng = np.random.default_rng(6)
+    row, col = np.divmod(np.arange(900), 30)
+    x0, y0 = row + rng.random(900) / 4, col + rng.random(900) / 4
+    boxes = pd.DataFrame({"leaf": np.arange(900), "row": row, "x0": x0, "x1": x0 + 0.7,
+                          "y0": y0, "y1": y0 + 0.7})
+    x, y = rng.uniform(-3, 33, 500), rng.uniform(-3, 33, 500)
+    squared = rng.random(500) * rng.choice([0.1, 30], 500)
+    outline = _Outline(boxes.sample(frac=1, random_state=1))
+    dx = np.maximum(np.maximum(x0 - x[:, None], x[:, None] - x0 - 0.7), 0)
+    dy = np.maximum(np.maximum(y0 - y[:, None], y[:, None] - y0 - 0.7), 0)
+    near = dx * dx + dy * dy <= squared[:, None]
+    near[np.arange(500), outline.at(x, y)] = False
+    point, place = outline.within(x, y, squared)
+    assert list(zip(point, place)) == list(zip(*np.nonzero(near)))
+
+
 def test_nearest_bar_of_every_foo(spark, sf001):
     got = {tuple(r) for r in spatial.nearest_points(spark, sf001)
            .withColumn("distance", F.round("distance", 9)).collect()}

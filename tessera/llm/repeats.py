@@ -82,7 +82,7 @@ def _compare(anchor, content, key, place, first_stays):
     begin = np.flatnonzero(~same_anchor)
     size = np.diff(np.append(begin, len(a)))
     kind = kinds - np.repeat(kinds[begin], size)
-    last = np.append(begin[1:], len(a)) - 1
+    last = begin + size - 1
     return order, _repeats(same, first_stays), ~same, kind, np.repeat(kind[last] + 1, size)
 
 

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm.byte_dedup import remove_repeated_bytes
 from tessera.llm.passage_dedup import remove_repeated_passages
+from tessera.llm.repeats import _compare
 
 
 def made_up_documents():
@@ -89,3 +91,8 @@ def test_odd_rows(spark):
     empty = docs.limit(0)
     assert remove_repeated_passages(empty).count() == 0
     assert remove_repeated_bytes(empty).count() == 0
+
+
+def test_a_task_without_spans():
+    nothing = np.zeros(0, np.int64)
+    assert [len(part) for part in _compare(nothing, nothing, nothing, nothing, True)] == [0] * 5

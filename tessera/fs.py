@@ -61,23 +61,6 @@ def succeeded(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
-def empty_files(spark: SparkSession, path: str, recursive: bool = False) -> list[str]:
-    """Full paths of zero-length files under ``path`` (file scans skip such files)."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    if fs.getFileStatus(jpath).isFile():
-        return [jpath.toString()] if fs.getFileStatus(jpath).getLen() == 0 else []
-    out = []
-    files = fs.listFiles(jpath, recursive)
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith((".", "_")):
-            out.append(status.getPath().toString())
-    return out
-
-
 def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, size and modification time of every file under ``path``, or of the file itself."""
     fs, jpath = _fs_and_path(spark, path)

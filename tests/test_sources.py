@@ -27,6 +27,19 @@ def test_read_whole_files_includes_empty_files(spark):
     assert lines == [("a.txt", 0, "é a"), ("a.txt", 6, "b b"), ("a.txt", 10, ""), ("a.txt", 11, "c")]
 
 
+def test_whole_files_of_a_pattern_and_of_folders_with_odd_names(spark):
+    folder = tempfile.mkdtemp(prefix="files-")
+    os.makedirs(os.path.join(folder, "a b+%41"))
+    for name in ("full é.txt", "a b+%41/empty %20.txt", "empty+.txt"):
+        _write(folder, name, b"x" if "full" in name else b"")
+
+    def texts(path, **options):
+        return {(r["file"], r["text"]) for r in read_whole_files(spark, path, **options).collect()}
+    top = {("full é.txt", "x"), ("empty+.txt", "")}
+    assert texts(f"{folder}/*.txt") == top
+    assert texts(folder, recursive=True) == top | {("empty %20.txt", "")}
+
+
 def test_read_delimited_quarantines_bad_lines(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     # Made-up person records, with lines that must not parse.

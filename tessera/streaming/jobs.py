@@ -110,7 +110,8 @@ def _publish_hours(table: str):
             hours = counts.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
             full = hours.join(counts, "hour", "left").select(
                 "hour", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-            commit(full.coalesce(1), table, batch_id)
+            # A shuffle, as coalesce(1) would have one task hold every partition's running state.
+            commit(full.repartition(1), table, batch_id)
         _publish(counts, batch_id, table, write)
     return handle
 

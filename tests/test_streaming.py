@@ -121,3 +121,16 @@ def test_a_batch_merged_after_a_later_one_counts(spark):
     assert [merges.merge_citation_counts(spark, table, batch, i) for i in (0, 2, 1, 2)] == [
         True, True, True, False]
     assert [tuple(r) for r in merges.read_citation_counts(spark, table).collect()] == [(9, 3)]
+
+
+def test_hours_are_published_without_joining_the_running_counts_in_one_task(spark, monkeypatch):
+    # A made-up log line.
+    folder = _split_table(spark, [("Jun 1, 2012 1:00:00 PM x",)], "line string", "web_log", 1)
+    plans, commit = [], jobs.commit
+
+    def noted(df, table, batch):
+        plans.append(df._jdf.queryExecution().toString())
+        commit(df, table, batch)
+    monkeypatch.setattr(jobs, "commit", noted)
+    assert {r["hour"]: r["n"] for r in jobs.hourly_web_traffic_stream(spark, folder).collect()}[13] == 1
+    assert plans and not any("Coalesce 1" in p or "Repartition 1, false" in p for p in plans)

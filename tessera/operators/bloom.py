@@ -85,7 +85,7 @@ def merge_blooms(*tables: DataFrame) -> DataFrame:
 def save_bloom(table: DataFrame, path: str, num_bits: int, num_hashes: int) -> None:
     """Save the bit table as Parquet plus a small parameter file (``path`` must be new)."""
     if num_bits <= MAX_PROBE_BITS:
-        table = table.coalesce(1)
+        table = table.repartition(1)
     table.write.mode("errorifexists").parquet(f"{path}/bits")
     fs.write_text_file(table.sparkSession, f"{path}/params.json",
                        json.dumps({"num_bits": num_bits, "num_hashes": num_hashes}))

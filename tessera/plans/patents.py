@@ -353,15 +353,16 @@ def bloom_filter_false_positive_rate(spark: SparkSession, data_dir: str,
                                      filter_path: str | None = None) -> DataFrame:
     """How many non-member cited numbers pass a filter of category-1 patents."""
     f = category_filter(spark, data_dir, filter_path)
-    keys = _category_keys(spark, data_dir).distinct()
-    members = keys.count()
-    probes = (citations(spark, data_dir).select(F.col("cited").alias("patent")).distinct()
-              .join(keys, "patent", "left_anti"))
-    stats = probes.agg(F.count(F.lit(1)).alias("probes"),
-                       F.sum(F.when(bloom.might_contain(f, probes, "patent"), 1).otherwise(0))
-                       .alias("passed"))
-    return stats.select(F.lit(members).cast("bigint").alias("members"),
-                        F.col("probes").cast("bigint"),
-                        F.coalesce("passed", F.lit(0)).cast("bigint").alias("passed"),
+    # One row per number, combined before the shuffle, however often a patent is cited.
+    numbers = (_category_keys(spark, data_dir).select("patent", F.lit(True).alias("member"))
+               .unionByName(citations(spark, data_dir).select(
+                   F.col("cited").alias("patent"), F.lit(False).alias("member")))
+               .groupBy("patent").agg(F.max("member").alias("member"),
+                                      F.min("member").alias("only_member")))
+    probe = ~F.col("only_member") & (~F.col("member") | F.col("patent").isNull())
+    stats = numbers.agg(
+        F.count_if("member").alias("members"), F.count_if(probe).alias("probes"),
+        F.count_if(probe & bloom.might_contain(f, numbers, "patent")).alias("passed"))
+    return stats.select("members", "probes", "passed",
                         F.when(F.col("probes") > 0, F.col("passed") / F.col("probes"))
                         .otherwise(F.lit(0.0)).cast("double").alias("rate"))

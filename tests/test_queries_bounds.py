@@ -105,3 +105,16 @@ def test_saved_category_filter_is_reused(spark, sf0001):
     first = patents.bloom_semi_join_citations(spark, sf0001, filter_path=path).count()
     again = patents.bloom_semi_join_citations(spark, sf0001, filter_path=path).count()
     assert first == again
+
+
+def test_bloom_false_positive_rate_combines_repeated_citations(spark, scratch):
+    spark.createDataFrame([(1, 1), (1, 1), (2, 1), (3, 2)], "patent bigint, cat int").write.parquet(
+        f"{scratch}/patents.parquet")
+    spark.createDataFrame([(9, 1), (9, 3), (9, 3), (8, 3), (8, 7), (7, None)],
+                          "citing bigint, cited bigint").write.parquet(
+        f"{scratch}/citations.parquet")
+    found = patents.bloom_filter_false_positive_rate(spark, scratch)
+    row = found.first()
+    assert (row["members"], row["probes"]) == (2, 3)
+    # No join, which would bring all citations of a patent to one task.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()

@@ -98,6 +98,15 @@ def salted_join(left: DataFrame, right: DataFrame, left_keys, right_keys, how: s
     return lt.join(rt, cond, how).drop("__salt", "__salt_r")
 
 
+def look_up(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``facts`` (``inner`` or ``left``) with a ``table`` of few rows for each key.
+
+    The facts stream past a hash table of each partition's share of ``table`` and are not
+    sorted, so a task's memory does not depend on how many facts share a key.
+    """
+    return facts.join(table.hint("shuffle_hash"), key, how)
+
+
 def two_hop(edges: DataFrame, src: str = "src", dst: str = "dst", out=("src", "dst"),
             hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
     """Paths a -> b -> c of two edges as (a, c); one row per pair of edges.

@@ -183,7 +183,7 @@ def _both_ends(spark: SparkSession, data_dir: str, attribute: str, citing_filter
     first = pats.select(F.col("patent").alias("citing"), F.col(attribute).alias("a1"))
     if citing_filter is not None:
         first = first.filter(citing_filter(F.col("a1")))
-    c1 = citations(spark, data_dir).join(first, "citing")
+    c1 = rel.look_up(citations(spark, data_dir), first, "citing")
     combined = c1.groupBy("cited", "a1").agg(F.count(F.lit(1)).alias("c"))
     second = pats.select(F.col("patent").alias("cited"), F.col(attribute).alias("a2"))
     return combined, second
@@ -199,7 +199,7 @@ GROUP BY p1.gyear
 def citation_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per citing grant year: citations and mean years between the two grants."""
     combined, second = _both_ends(spark, data_dir, "gyear")
-    both = combined.join(second, "cited")
+    both = rel.look_up(combined, second, "cited")
     return both.groupBy(F.col("a1").alias("gyear")).agg(
         F.sum("c").cast("bigint").alias("citations"),
         (F.sum(F.col("c") * (F.col("a1") - F.col("a2"))) / F.sum("c")).cast("double")
@@ -216,7 +216,7 @@ GROUP BY 1, 2
 def citations_by_country_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations between the countries of the citing and the cited patent."""
     combined, second = _both_ends(spark, data_dir, "country")
-    both = combined.join(second, "cited")
+    both = rel.look_up(combined, second, "cited")
     return both.groupBy(F.col("a1").alias("citing_country"),
                         F.col("a2").alias("cited_country")).agg(
         F.sum("c").cast("bigint").alias("n"))
@@ -234,7 +234,7 @@ WHERE p1.assignee IS NOT NULL GROUP BY 1
 def self_citations_by_assignee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per assignee: citations its patents make, and how many cite its own patents."""
     combined, second = _both_ends(spark, data_dir, "assignee", lambda a: a.isNotNull())
-    both = combined.join(second, "cited", "left")
+    both = rel.look_up(combined, second, "cited", "left")
     return both.groupBy(F.col("a1").alias("assignee")).agg(
         F.sum("c").cast("bigint").alias("made"),
         F.sum(F.when(F.col("a2") == F.col("a1"), F.col("c")).otherwise(F.lit(0)))

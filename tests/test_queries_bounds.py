@@ -118,3 +118,13 @@ def test_bloom_false_positive_rate_combines_repeated_citations(spark, scratch):
     assert (row["members"], row["probes"]) == (2, 3)
     # No join, which would bring all citations of a patent to one task.
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def _sorts_no_citations(found):
+    """Neither end of a citation is looked up by sorting all citations of a patent."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_country_pairs_look_up_patents_without_sorting_citations(spark, sf0001):
+    assert _sorts_no_citations(patents.citations_by_country_pair(spark, sf0001))

@@ -107,6 +107,15 @@ def look_up(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return facts.join(table.hint("shuffle_hash"), key, how)
 
 
+def spread(df: DataFrame, rows: int, *keys: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``df``, of about ``rows`` rows, hashed by ``keys`` to so many tasks that none has to hold
+    many more than ``rows_per_task`` distinct rows, however large the table is."""
+    wanted = -(-rows // rows_per_task)
+    if wanted <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*keys)
+    return df.repartition(wanted, *keys)
+
+
 def two_hop(edges: DataFrame, src: str = "src", dst: str = "dst", out=("src", "dst"),
             hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
     """Paths a -> b -> c of two edges as (a, c); one row per pair of edges.

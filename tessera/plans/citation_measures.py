@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.operators.relational import look_up, spread
 from tessera.plans.patents import citations, patents
 
 PATENT_CITATION_MEASURES_SQL = """
@@ -33,43 +34,46 @@ def patent_citation_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     ``generality`` the same for the classes citing it, and the lags are mean years between
     the grants.  These four need both patents on record and are null without such citations.
 
-    Each citation is counted for both of its ends in one pass.  Counts are combined per
-    (patent, class) before they are shuffled, so a heavily cited patent stays a few rows.
+    Each citation is counted for both of its ends in one pass: every end looks up the class and
+    year of the other one, and its own year joins once per patent.  Looking up sorts nothing,
+    and the number of tasks that count follows the number of citations, so the memory of a
+    task does not grow with the tables.
     """
     pats = patents(spark, data_dir).select("patent", "nclass", "gyear")
-
-    def end(name: str) -> DataFrame:
-        return pats.select(F.col("patent").alias(name), F.col("nclass").alias(f"{name}_class"),
-                           F.col("gyear").alias(f"{name}_year"))
-    both = (citations(spark, data_dir).select("citing", "cited")
-            .join(end("citing"), "citing", "left").join(end("cited"), "cited", "left"))
-    known = F.col("citing_year").isNotNull() & F.col("cited_year").isNotNull()
-    lag = F.col("citing_year") - F.col("cited_year")
-    ends = both.select(known.alias("known"), lag.alias("lag"), F.inline(F.array(
+    cited = citations(spark, data_dir).select("citing", "cited")
+    ends = cited.select(F.inline(F.array(
         F.struct(F.col("citing").alias("patent"), F.lit(True).alias("made"),
-                 F.col("cited_class").alias("nclass")),
+                 F.col("cited").alias("other")),
         F.struct(F.col("cited").alias("patent"), F.lit(False).alias("made"),
-                 F.col("citing_class").alias("nclass")))))
-    counts = ends.groupBy("patent", "made", "known", "nclass").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("lag").alias("lag"))
+                 F.col("citing").alias("other")))))
+    others = pats.select(F.col("patent").alias("other"), "nclass", F.col("gyear").alias("year"))
+    seen = look_up(ends, others, "other", "left").select(
+        "patent", "made", F.col("year").isNotNull().alias("known"), "nclass", "year")
+    # By class as well, so that a heavily cited patent is counted by several tasks.
+    counts = spread(seen, 2 * cited.count(), "patent", "nclass").groupBy(
+        "patent", "made", "known", "nclass").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.sum("year").alias("years"))
 
     def total(value: Column, *conditions: Column) -> Column:
         for condition in conditions:
             value = F.when(condition, value)
         return F.sum(value)
 
-    def spread(side: Column) -> Column:
+    def spread_of(side: Column) -> Column:
         n = F.col("n").cast("double")
         return 1 - total(n * n, side, F.col("known")) / F.pow(total(n, side, F.col("known")), 2)
 
-    def mean_lag(side: Column) -> Column:
-        return total(F.col("lag"), side, F.col("known")) / total(F.col("n"), side, F.col("known"))
-    made, received = F.col("made"), ~F.col("made")
+    def mean_lag(n: str, years: str, sign: int) -> Column:
+        return sign * (F.col("gyear") * F.col(n) - F.col(years)) / F.col(n)
+    made, received, known = F.col("made"), ~F.col("made"), F.col("known")
     measures = counts.groupBy("patent").agg(
         total(F.col("n"), made).alias("n_made"), total(F.col("n"), received).alias("n_received"),
-        spread(made).alias("originality"), spread(received).alias("generality"),
-        mean_lag(made).alias("backward_lag"), mean_lag(received).alias("forward_lag"))
-    return pats.select("patent").join(measures, "patent", "left").select(
+        spread_of(made).alias("originality"), spread_of(received).alias("generality"),
+        total(F.col("n"), made, known).alias("back"), total(F.col("n"), received, known).alias("forth"),
+        total(F.col("years"), made, known).alias("back_years"),
+        total(F.col("years"), received, known).alias("forth_years"))
+    return look_up(measures, pats.select("patent", "gyear"), "patent", "right").select(
         "patent", F.coalesce("n_made", F.lit(0)).cast("bigint").alias("made"),
         F.coalesce("n_received", F.lit(0)).cast("bigint").alias("received"),
-        "originality", "generality", "backward_lag", "forward_lag")
+        "originality", "generality", mean_lag("back", "back_years", 1).alias("backward_lag"),
+        mean_lag("forth", "forth_years", -1).alias("forward_lag"))

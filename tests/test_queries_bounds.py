@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tessera.plans import corpus, learning, patents, series, wiki
+from tessera.plans import citation_measures, corpus, learning, patents, series, wiki
 from tests.duckdb_compare import duckdb_rows
 
 
@@ -128,3 +128,7 @@ def _sorts_no_citations(found):
 
 def test_country_pairs_look_up_patents_without_sorting_citations(spark, sf0001):
     assert _sorts_no_citations(patents.citations_by_country_pair(spark, sf0001))
+
+
+def test_citation_measures_look_patents_up_without_sorting_citations(spark, sf0001):
+    assert _sorts_no_citations(citation_measures.patent_citation_measures(spark, sf0001))

@@ -99,3 +99,9 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     edges = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (9, 5), (9, 6), (5, 1)], "src bigint, dst bigint")
     paths = sorted(tuple(r) for r in rel.two_hop(edges, hot_rows=2, buckets=4).collect())
     assert paths == [(1, 5), (1, 6), (2, 5), (2, 6), (3, 5), (3, 6), (5, 9), (9, 1)]
+
+
+def test_spread_gives_a_large_table_more_tasks(spark):
+    df = spark.range(1000)
+    assert rel.spread(df, 1000, "id", rows_per_task=10).rdd.getNumPartitions() == 100
+    assert rel.spread(df, 1000, "id").rdd.getNumPartitions() <= 8

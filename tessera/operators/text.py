@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tessera.functions.text import lines, lines_with_offsets, tokens
 from tessera.operators.ordering import global_row_number
-from tessera.persist import cut_lineage
+from tessera.operators.relational import look_up, spread
+from tessera.persist import cut_lineage, save_measured
 
 
 
@@ -226,13 +227,19 @@ def ranked_index(docs: DataFrame, ranks: DataFrame, stopwords: DataFrame, k: int
 
     Rows of ``docs`` with one name are one document.  ``ranks`` holds a rank for a name, others
     have rank ``unranked``.  Every task keeps ``k`` documents of a term before the shuffle, so
-    none meets all documents of a common word.
+    none meets all documents of a common word.  The number of tasks follows the length of the
+    texts, so that one sorts a limited number of terms.
     """
-    rows = docs.groupBy(doc).agg(F.count(F.lit(1)).alias("__rows"))
-    named = (rows.join(ranks.select(doc, F.col(rank).alias("rank")), doc, "left")
-             .select(doc, F.coalesce("rank", F.lit(unranked)).alias("rank"), "__rows"))
-    held = (docs.select(doc, F.array_distinct(tokens(text, "word")).alias("terms"))
-            .join(named, doc).select(doc, "rank", "__rows", F.explode("terms").alias("term")))
+    rows = docs.groupBy(doc).agg(F.count(F.lit(1)).alias("__rows"),
+                                 F.sum(F.length(text)).alias("__chars"))
+    named, size = save_measured(
+        rows.join(ranks.select(doc, F.col(rank).alias("rank")), doc, "left")
+        .select(doc, F.coalesce("rank", F.lit(unranked)).alias("rank"), "__rows", "__chars"),
+        "ranked-documents", chars=F.sum("__chars"))
+    words = (size["chars"] or 0) // 6
+    held = (look_up(spread(docs.select(doc, text), words, doc), named, doc)
+            .select(doc, "rank", "__rows", F.explode(F.array_distinct(tokens(text, "word")))
+                    .alias("term")))
     # Only documents of several rows can hold a term twice.
     single = held.filter("__rows = 1").drop("__rows")
     merged = held.filter("__rows > 1").drop("__rows").distinct()

@@ -120,15 +120,19 @@ def test_bloom_false_positive_rate_combines_repeated_citations(spark, scratch):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
-def _sorts_no_citations(found):
-    """Neither end of a citation is looked up by sorting all citations of a patent."""
+def _sorts_no_facts(found):
+    """The rows of a large table are not sorted to look something up for them."""
     plan = found._jdf.queryExecution().executedPlan().toString()
     return "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_country_pairs_look_up_patents_without_sorting_citations(spark, sf0001):
-    assert _sorts_no_citations(patents.citations_by_country_pair(spark, sf0001))
+    assert _sorts_no_facts(patents.citations_by_country_pair(spark, sf0001))
 
 
 def test_citation_measures_look_patents_up_without_sorting_citations(spark, sf0001):
-    assert _sorts_no_citations(citation_measures.patent_citation_measures(spark, sf0001))
+    assert _sorts_no_facts(citation_measures.patent_citation_measures(spark, sf0001))
+
+
+def test_search_index_looks_ranks_up_without_sorting_texts(spark, sf0001):
+    assert _sorts_no_facts(wiki.wiki_ranked_index(spark, sf0001))

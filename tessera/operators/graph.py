@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tessera import fs
+from tessera.operators.relational import look_up, spread
 from tessera.persist import cut_lineage
 from tessera.session import work_path
 
@@ -131,36 +132,41 @@ def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 # --- connected components -----------------------------------------------------------------
 
-def _normalise(df: DataFrame, a: str, b: str, distinct: bool = True) -> DataFrame:
-    """Undirected edges as (hi, lo) with hi > lo; self-loops (and repeats) removed."""
+def _normalise(df: DataFrame, a: str, b: str, rows: int) -> DataFrame:
+    """Undirected edges as distinct (hi, lo) with hi > lo, out of about ``rows`` edges."""
     out = (df.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
            .filter(F.col("hi") != F.col("lo")))
-    return out.distinct() if distinct else out
+    return spread(out, rows, "hi", "lo").distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    mins = sym.groupBy("u").agg(F.min("v").alias("m"))
-    mins = mins.select("u", F.least("u", "m").alias("m"))
-    out = sym.filter(F.col("v") > F.col("u")).join(mins, "u").select("v", "m")
-    # Repeated edges do not change the small-star step that follows, which removes them.
-    return _normalise(out, "v", "m", distinct=False)
+def _lowest(e: DataFrame) -> DataFrame:
+    """``hi, m``: each node's least neighbour among those below it."""
+    return e.groupBy("hi").agg(F.min("lo").alias("m"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    leaves = e.join(mins, "hi").select(F.col("lo").alias("v"), "m")
+def _large_star(e: DataFrame, rows: int) -> DataFrame:
+    """Link every node above ``lo`` to the least of ``lo`` and its neighbours.
+
+    Repeated edges do not change the small-star step that follows, which removes them.
+    """
+    mins = _lowest(spread(e, rows, "hi")).withColumnRenamed("hi", "lo")
+    return look_up(e, mins, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
+
+
+def _small_star(e: DataFrame, rows: int) -> DataFrame:
+    e = spread(e, rows, "hi")  # shuffled once for both uses
+    mins = _lowest(e)
+    leaves = look_up(e, mins, "hi").select(F.col("lo").alias("v"), "m")
     centre = mins.select(F.col("hi").alias("v"), "m")
-    return _normalise(leaves.unionByName(centre), "v", "m")
+    return _normalise(leaves.unionByName(centre), "v", "m", rows)
 
 
-def _is_star_forest(e: DataFrame) -> bool:
+def _is_star_forest(e: DataFrame, rows: int) -> bool:
     """Every hi has exactly one lo, and no lo is itself a hi (one Spark job)."""
-    multi = (e.groupBy("hi").agg(F.count(F.lit(1)).alias("c"))
-             .filter(F.col("c") > 1).select("hi"))
-    chained = e.select(F.col("lo").alias("hi")).join(e.select("hi"), "hi", "left_semi")
-    return multi.unionByName(chained).limit(1).count() == 0
+    tops = spread(e, rows, "hi").groupBy("hi").agg(F.count(F.lit(1)).alias("c"))
+    chained = e.select(F.col("lo").alias("hi")).join(
+        tops.select("hi").hint("shuffle_hash"), "hi", "left_semi")
+    return tops.filter(F.col("c") > 1).select("hi").unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -171,23 +177,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Components in MapReduce and Beyond" (SoCC 2014), which turn every component into
     a star around its least node in O(log^2 n) rounds.  Each round's edge set is saved
     under ``state_dir`` so that a stopped run resumes from the last finished round.
+
+    No step sorts the edges of a node, and the number of tasks follows the number of edges.
     """
     spark = edges.sparkSession
     state_dir = state_dir or work_path(spark, "components")
-    nodes = (edges.select(F.col(src).alias("node"))
-             .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
+    rows = edges.count()
+    nodes = spread(edges.select(F.explode(F.array(src, dst)).alias("node")), 2 * rows,
+                   "node").distinct()
     start = last_round(spark, state_dir)
     if start is None:
-        e = save_round(_normalise(edges, src, dst), state_dir, 0)
+        e = save_round(_normalise(edges, src, dst, rows), state_dir, 0)
         start = 0
     else:
         e = read_round(spark, state_dir, start)
     k = start
-    while not _is_star_forest(e):
+    while not _is_star_forest(e, rows):
         k += 1
-        e = save_round(_small_star(_large_star(e)), state_dir, k)
+        e = save_round(_small_star(_large_star(e, rows), rows), state_dir, k)
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return (nodes.join(labels, "node", "left")
+    return (look_up(nodes, labels, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
 

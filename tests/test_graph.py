@@ -86,6 +86,12 @@ def test_connected_components_resume_from_saved_round(spark):
     assert first == again == {i: 0 for i in range(51)}
 
 
+def test_connected_components_sort_no_edges(spark):
+    df = spark.createDataFrame([(1, 2), (2, 3), (7, 7)], "src bigint, dst bigint")
+    plan = graph.connected_components(df)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def wiki_graph(spark):
     rows = [("A", 1.0, ["B", "C"]), ("B", 1.0, ["C"]), ("C", 1.0, ["A", "X"]),
             ("D", 1.0, ["C"]), ("E", 1.0, [])]

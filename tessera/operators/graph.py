@@ -89,9 +89,12 @@ def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
     sources are dropped first.  Pairing every target of one source with every other
     is quadratic in that source's out-degree, so sources are split by degree:
 
-    * pairs are enumerated (self-join on the source) only from sources with at most
-      ``hot_degree`` targets;
-    * the hot sources' share of each such pair is looked up by joining the pair with
+    * pairs are enumerated only from sources with at most ``hot_degree`` targets.  Each
+      target goes with the list of its source's more often cited ones to the task that
+      counts its pairs, so lists are shuffled instead of pairs, and a target with very
+      many sources is in many lists but has few of its own;
+    * pairs that cannot reach ``min_count`` even with all hot sources go at once;
+    * the hot sources' share of each other pair is looked up by joining the pair with
       the hot edges of p and then of q, without enumerating the hot lists;
     * pairs with no ordinary co-citer need ``min_count`` hot co-citers, so they are
       enumerated only when there are that many hot sources, and only among targets
@@ -99,13 +102,15 @@ def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     distinct = edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).distinct()
     popular = (distinct.groupBy("t").agg(F.count(F.lit(1)).alias("c"))
-               .filter(F.col("c") >= min_count).select("t"))
+               .filter(F.col("c") >= min_count))
     # Read by the degree count, both splits and the pair joins: materialise once.
-    kept = cut_lineage(distinct.join(popular, "t", "left_semi"), "co-citation-edges")
+    kept = cut_lineage(distinct.join(popular, "t"), "co-citation-edges")
     degrees = kept.groupBy("s").agg(F.count(F.lit(1)).alias("d"))
     hot_sources = degrees.filter(F.col("d") > hot_degree).select("s")
-    small = kept.join(hot_sources, "s", "left_anti")
     hot = kept.join(hot_sources, "s", "left_semi")
+    of_hot = hot.groupBy("t").agg(F.count(F.lit(1)).alias("h"))
+    small = kept.join(hot_sources, "s", "left_anti").join(of_hot, "t", "left").select(
+        "s", F.struct("c", "t", F.coalesce("h", F.lit(0)).alias("h")).alias("target"))
 
     def pairs_of(e: DataFrame) -> DataFrame:
         a = e.select("s", F.col("t").alias("p"))
@@ -113,7 +118,20 @@ def co_citation_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
         return (a.join(b, "s").filter(F.col("p") < F.col("q"))
                 .groupBy("p", "q").agg(F.count(F.lit(1)).alias("c")))
 
-    ordinary = pairs_of(small)
+    lists = small.groupBy("s").agg(F.array_sort(F.collect_list("target")).alias("targets"))
+    owned = lists.select(F.inline(F.transform("targets", lambda x, i: F.struct(
+        x["t"].alias("p"), x["h"].alias("h"),
+        F.slice(F.col("targets.t"), i + 2, F.size("targets")).alias("others"))))).filter(
+            F.size("others") > 0)
+    pairs = degrees.filter(F.col("d") <= hot_degree).agg(
+        F.sum(F.expr("d * (d - 1) div 2"))).first()[0] or 0
+    ordinary = cut_lineage(
+        spread(owned, pairs, "p", rows_per_task=4_000_000)
+        .select("p", "h", F.explode("others").alias("q"))
+        .groupBy("p", "h", "q").agg(F.count(F.lit(1)).alias("c"))
+        .filter(F.col("c") + F.col("h") >= min_count)
+        .select(F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q"), "c"),
+        "co-citation-pairs")
     hp = hot.select(F.col("s").alias("h"), F.col("t").alias("p"))
     hq = hot.select(F.col("s").alias("h"), F.col("t").alias("q"))
     hot_share = (ordinary.select("p", "q").join(hp, "p").join(hq, ["h", "q"])

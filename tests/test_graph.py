@@ -68,6 +68,15 @@ def _components(edges):
     return {x: find(x) for x in list(parent)}
 
 
+def test_pairs_with_too_few_sources_go_before_hot_sources_are_looked_up(spark, monkeypatch):
+    saved, cut = {}, graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, label: saved.setdefault(label, cut(df)))
+    edges = [(s, t) for s in (1, 2, 3) for t in (10, 11)] + [(4, 10), (4, 12), (5, 12), (6, 12)]
+    found = graph.co_citation_pairs(spark.createDataFrame(edges, "src bigint, dst bigint"))
+    assert [tuple(r) for r in found.collect()] == [(10, 11, 3)]
+    assert saved["co-citation-pairs"].count() == 1
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(5)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)]

@@ -220,20 +220,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 # --- PageRank --------------------------------------------------------------------------------
 
-def weighted_out_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
+def weighted_out_edges(edges: DataFrame, nodes: DataFrame, src: str = "src", dst: str = "dst",
                        num_partitions: int | None = None, hot_fan_out: int = 1_000_000,
-                       buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+                       buckets: int = 64) -> tuple[DataFrame, DataFrame | None]:
     """``(wedges, salts)`` for PageRank rounds.
 
     ``wedges`` (``src, salt, dst, w``) holds each distinct edge with its share of the
     source's rank: w = (listings of src -> dst) / (out-degree of src), so repeated
-    edges count each time.  It is hash-partitioned by (src, salt) and checkpointed,
+    edges count each time.  Each of ``nodes`` also has a row to itself with w = 0, which
+    keeps nodes that no edge enters.  It is hash-partitioned by src and checkpointed,
     so every round joins it with the ranks without shuffling the edges again.
 
     A source with more than ``hot_fan_out`` distinct targets would put all its edges
     in one partition, so its edges are dealt over ``buckets`` salts by a hash of the
-    target.  ``salts`` (``src, salt``) lists the salts of those hot sources; a round
-    copies a hot source's rank once per salt.  Other sources use salt 0.
+    target, and the partitions follow (src, salt).  ``salts`` (``src, salt``) lists the
+    salts of those hot sources; a round copies a hot source's rank once per salt.  Other
+    sources use salt 0.  Without hot sources ``salts`` is None.
     """
     spark = edges.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -250,8 +252,11 @@ def weighted_out_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
          .select("src", F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(buckets)))
                  .otherwise(F.lit(0)).cast("int").alias("salt"),
                  "dst", (F.col("c") / F.col("deg")).alias("w")))
-    return cut_lineage(w.repartition(n, "src", "salt"), "pagerank-edges",
-                       keep_partitioning=True), salts
+    w = w.unionByName(nodes.select(F.col("node").alias("src"), F.lit(0).alias("salt"),
+                                   F.col("node").alias("dst"), F.lit(0.0).alias("w")))
+    keys = ["src"] if salts.isEmpty() else ["src", "salt"]
+    return cut_lineage(w.repartition(n, *keys), "pagerank-edges",
+                       keep_partitioning=True), salts if len(keys) > 1 else None
 
 
 def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85,
@@ -262,21 +267,19 @@ def pagerank_round(wedges: DataFrame, ranks: DataFrame, damping: float = 0.85,
     passes nothing on.  ``delta`` is the change from the previous rank.  With
     ``salts``, a hot source's rank meets each of its salted edge groups.
     """
-    keyed = ranks.select(F.col("node").alias("src"), "rank")
-    if salts is None:
-        keyed = keyed.select("src", F.lit(0).alias("salt"), "rank")
-    else:
-        keyed = keyed.join(salts, "src", "left").select(
+    keys, keyed = ["src"], ranks.select(F.col("node").alias("src"), "rank")
+    if salts is not None:
+        keys, keyed = ["src", "salt"], keyed.join(salts, "src", "left").select(
             "src", F.coalesce("salt", F.lit(0)).cast("int").alias("salt"), "rank")
-    # Stream the pre-partitioned edges past a per-partition hash table of the ranks:
-    # only the ranks are shuffled, and the edge table is never broadcast or sorted.
-    contrib = (wedges.join(keyed.hint("shuffle_hash"), ["src", "salt"])
-               .select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c")))
-    sums = contrib.groupBy("node").agg(F.sum("c").alias("s"))
-    new = ranks.select("node", F.col("rank").alias("old")).join(sums, "node", "left")
-    rank = (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0)))
-    return new.select("node", rank.cast("double").alias("rank"),
-                      F.abs(rank - F.col("old")).alias("delta"))
+    # Stream the pre-partitioned edges past a per-partition hash table of the ranks: the
+    # edge table is never broadcast or sorted.  The sums of a round are already dealt out
+    # by node, as the next round's join needs them, so only these sums are shuffled.
+    sums = (wedges.join(keyed.hint("shuffle_hash"), keys)
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("s"),
+                 F.max(F.when(F.col("w") == 0, F.col("rank"))).alias("old")))
+    rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("s")
+    return sums.select("node", rank.alias("rank"), F.abs(rank - F.col("old")).alias("delta"))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: int = 10,
@@ -298,7 +301,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", iterations: i
     if nodes is None:
         nodes = (edges.select(F.col(src).alias("node"))
                  .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
-    wedges, salts = weighted_out_edges(edges, src, dst, hot_fan_out=hot_fan_out)
+    wedges, salts = weighted_out_edges(edges, nodes, src, dst, hot_fan_out=hot_fan_out)
 
     def saved(round_: DataFrame) -> DataFrame:
         return round_.select(F.col(saved_as).alias("node"), "rank")

@@ -190,3 +190,16 @@ def test_salted_hot_sources_give_the_same_ranks(spark):
     salted = {r["node"]: r["rank"] for r in graph.pagerank(edges, iterations=6, hot_fan_out=5).collect()}
     assert plain.keys() == salted.keys()
     assert all(abs(plain[k] - salted[k]) < 1e-12 for k in plain)
+
+
+def test_a_pagerank_round_shuffles_once(spark):
+    edges = spark.createDataFrame([(i, i * 7 % 30) for i in range(40)], "src bigint, dst bigint")
+    nodes = spark.range(40).withColumnRenamed("id", "node")
+    wedges, salts = graph.weighted_out_edges(edges, nodes)
+    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    shuffles = []
+    for _ in range(3):
+        ranks = graph.pagerank_round(wedges, ranks, salts=salts).select("node", "rank")
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning"))
+    assert [b - a for a, b in zip(shuffles, shuffles[1:])] == [1, 1]
